@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from routebook.functions.periods import Period
-from routebook.operators import kpis, reports
+from routebook.operators import checks, finance, fulfilment, inventory, kpis, reports
 from routebook.sources.tables import Snapshot
 
 # The snapshot covers the calendar year 2025.
@@ -72,3 +72,75 @@ def kpi_coverage(spark: SparkSession, source: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
     return kpis.kpi_summary(_snap(spark, source), period)
+
+
+# --- ledger, fulfilment, finance --------------------------------------------
+
+def stock_balances(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.stock_balances(_snap(spark, source)["stock_movements"])
+
+
+def available_to_reserve(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.available_to_reserve(_snap(spark, source))
+
+
+def location_stock(spark: SparkSession, source: str, location_id: int | None = None) -> DataFrame:
+    return inventory.location_stock(_snap(spark, source), location_id)
+
+
+def location_inventory(spark: SparkSession, source: str) -> DataFrame:
+    return inventory.location_inventory(_snap(spark, source))
+
+
+def returnable_quantity(spark: SparkSession, source: str) -> DataFrame:
+    return fulfilment.returnable_quantity(_snap(spark, source))
+
+
+def match_delivery_to_order(spark: SparkSession, source: str) -> DataFrame:
+    return fulfilment.match_delivery_to_order(_snap(spark, source))
+
+
+def order_fulfilment_funnel(spark: SparkSession, source: str) -> DataFrame:
+    return fulfilment.order_fulfilment_funnel(_snap(spark, source))
+
+
+def invoice_balances(spark: SparkSession, source: str) -> DataFrame:
+    return finance.invoice_balances(_snap(spark, source))
+
+
+def daily_expected_cash(spark: SparkSession, source: str) -> DataFrame:
+    return finance.daily_expected_cash(_snap(spark, source))
+
+
+# --- data-quality checks -------------------------------------------------------
+
+def check_negative_stock(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_negative_stock(_snap(spark, source))
+
+
+def check_unrecorded_commits(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_unrecorded_commits(_snap(spark, source))
+
+
+def check_overpaid_invoices(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_overpaid_invoices(_snap(spark, source))
+
+
+def check_excess_returns(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_excess_returns(_snap(spark, source))
+
+
+def check_unique_keys(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_unique_keys(_snap(spark, source))
+
+
+def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_foreign_keys(_snap(spark, source))
+
+
+def check_column_domains(spark: SparkSession, source: str) -> DataFrame:
+    return checks.check_column_domains(_snap(spark, source))
+
+
+def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
+    return checks.data_quality_summary(_snap(spark, source))
