@@ -189,7 +189,8 @@ def geofence_checkins(parsed: DataFrame, t) -> DataFrame:
 
 
 def _checkin_rules(cfg: FieldSettings) -> list[tuple[str, Column]]:
-    acc_empty = F.col("acc_text").isNull() | (F.btrim(F.col("acc_text")) == "")
+    # An unreadable accuracy (NaN, text) counts as absent, like an empty one.
+    acc_empty = F.col("acc").isNull()
     path = F.col("photo_path")
     distance = haversine_meters(F.col("lat"), F.col("lon"), F.col("o_lat"), F.col("o_lon"))
     assigned = F.coalesce(F.col("assigned"), F.lit(False))
