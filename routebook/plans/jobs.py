@@ -10,11 +10,17 @@ plans a fixed day of the request-log month; callers override them by keyword.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routebook.functions.periods import Period
-from routebook.operators import checks, finance, fulfilment, inventory, kpis, reports
+from routebook.operators import (access, approx, checks, documents, field, finance, fulfilment,
+                                 fulfilment_requests, inventory, kpis, master, orders, payments, reports,
+                                 stock_requests)
+from routebook.session import checkpoint_root, scratch_path
+from routebook.sources import export, requests, tables
 from routebook.sources.tables import Snapshot
 
 # The snapshot covers the calendar year 2025.
@@ -144,3 +150,280 @@ def check_column_domains(spark: SparkSession, source: str) -> DataFrame:
 
 def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     return checks.data_quality_summary(_snap(spark, source))
+
+
+# --- request log -------------------------------------------------------------------
+
+# The request-log month's board day used by the attendance board and call plan.
+BOARD_DAY = dt.date(2026, 1, 15)
+
+VISIT_KINDS = ("visit_checkin", "visit_checkout")
+
+
+def _requests(t: Snapshot, *kinds: str) -> DataFrame:
+    return requests.parse_kinds(t["field_requests"], kinds)
+
+
+def parse_field_requests(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the request log, write valid requests partitioned by kind and a
+    quarantine of undecodable bodies into a new folder, and read them back."""
+    out_dir = out_dir or scratch_path(spark, "parsed-requests")
+    paths = requests.write_parsed_requests(requests.parse_requests(_snap(spark, source)["field_requests"]), out_dir)
+    return requests.read_parsed_requests(spark, paths)
+
+
+def scan_domain_tables(spark: SparkSession, source: str) -> DataFrame:
+    return tables.scan_domain_tables(spark, source)
+
+
+def number_documents(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return documents.number_documents(t["field_requests"])
+
+
+def attendance_checkin(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.attendance_checkin(_requests(t, "attendance_checkin"), t)
+
+
+def attendance_checkout(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.attendance_checkout(_requests(t, "attendance_checkin", "attendance_checkout"), t)
+
+
+def attendance_status(spark: SparkSession, source: str, day: dt.date = BOARD_DAY) -> DataFrame:
+    t = _snap(spark, source)
+    return field.attendance_status(_requests(t, "attendance_checkin", "attendance_checkout"), t, day)
+
+
+def admit_plan_calls(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.admit_plan_calls(_requests(t, "plan_call"), t)
+
+
+def daily_call_plan(spark: SparkSession, source: str, day: dt.date = BOARD_DAY,
+                    sales_id: int | None = None) -> DataFrame:
+    t = _snap(spark, source)
+    return field.daily_call_plan(_requests(t, "plan_call"), t, day, sales_id)
+
+
+def geofence_checkins(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.geofence_checkins(_requests(t, "visit_checkin"), t)
+
+
+def validate_checkins(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.validate_checkins(_requests(t, "visit_checkin"), t)
+
+
+def validate_checkouts(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.validate_checkouts(_requests(t, *VISIT_KINDS), t)
+
+
+def visit_sessions(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return field.visit_sessions(_requests(t, *VISIT_KINDS), t)
+
+
+def visit_trail(spark: SparkSession, source: str) -> DataFrame:
+    return field.visit_trail(_snap(spark, source))
+
+
+def active_visits(spark: SparkSession, source: str) -> DataFrame:
+    return field.active_visits(_snap(spark, source))
+
+
+# --- orders ---------------------------------------------------------------------------
+
+ORDER_KINDS = VISIT_KINDS + ("order_create",)
+
+
+def admit_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return orders.admit_orders(_requests(t, *ORDER_KINDS), t).select("request_id", "accepted", "reason")
+
+
+def price_order_lines(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return orders.price_order_lines(_requests(t, *ORDER_KINDS), t)
+
+
+def order_totals(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return orders.order_totals(orders.take_orders(_requests(t, *ORDER_KINDS), t))
+
+
+def take_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return orders.take_orders(_requests(t, *ORDER_KINDS), t)
+
+
+def approve_orders(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    parsed = _requests(t, *ORDER_KINDS, "order_approve")
+    return orders.approve_orders(parsed, t, orders.take_orders(parsed, t))
+
+
+def order_history(spark: SparkSession, source: str) -> DataFrame:
+    return orders.order_history(_snap(spark, source))
+
+
+def order_detail(spark: SparkSession, source: str) -> DataFrame:
+    return orders.order_detail(_snap(spark, source))
+
+
+def scope_to_owner(spark: SparkSession, source: str) -> DataFrame:
+    return orders.scope_to_owner(_snap(spark, source))
+
+
+# --- stock, delivery, finance requests -----------------------------------------------------
+
+def post_stock_movements(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return stock_requests.post_stock_movements(_requests(t, "stock_movement"), t)
+
+
+def post_loadings(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return stock_requests.post_loadings(_requests(t, "loading"), t)
+
+
+def reserve_stock(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return stock_requests.reserve_stock(_requests(t, "stock_reserve"), t)
+
+
+def commit_stock(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return stock_requests.commit_stock(_requests(t, "stock_commit"), t)
+
+
+def order_location_groups(spark: SparkSession, source: str) -> DataFrame:
+    return stock_requests.order_location_groups(_snap(spark, source))
+
+
+def create_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return fulfilment_requests.create_deliveries(_requests(t, "delivery"), t)
+
+
+def post_returns(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return fulfilment_requests.post_returns(_requests(t, "return"), t)
+
+
+def create_invoices(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return fulfilment_requests.create_invoices(_requests(t, "invoice"), t)
+
+
+def classify_payment_retries(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return payments.classify_payment_retries(_requests(t, "payment"), t)
+
+
+def apply_payments(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return payments.apply_payments(_requests(t, "payment"), t)
+
+
+def payment_key_groups(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return payments.payment_key_groups(_requests(t, "payment"), t)
+
+
+def settle_cash(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    out = payments.settle_cash(_requests(t, "payment", "settlement"), t)
+    return out.drop("ts", "user_id")
+
+
+def decide_settlements(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return payments.decide_settlements(_requests(t, "payment", "settlement", "settlement_decision"), t)
+
+
+# --- master data and access ----------------------------------------------------------------
+
+def list_active_master(spark: SparkSession, source: str, resource: str = "outlets") -> DataFrame:
+    return master.list_active_master(_snap(spark, source), resource)
+
+
+def ingest_areas(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.ingest_areas(_requests(t, "area_create"), t).select(
+        "request_id", "accepted", "reason", "code", "name")
+
+
+def ingest_products(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.ingest_products(_requests(t, "product_create"), t).select(
+        "request_id", "accepted", "reason", "sku", "name", "category", "unit", "sell_price", "cost_price")
+
+
+def ingest_reps(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.ingest_reps(_requests(t, "rep_create"), t).select(
+        "request_id", "accepted", "reason", "rep_user_id", "employee_code", "name")
+
+
+def ingest_outlets(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.ingest_outlets(_requests(t, "outlet_create"), t).select(
+        "request_id", "accepted", "reason", "code", "name", "visit_route")
+
+
+def deactivate_master(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.deactivate_master(_requests(t, "master_deactivate"), t).select(
+        "request_id", "accepted", "reason", "resource", "target_id")
+
+
+MASTER_KINDS = ("area_create", "product_create", "rep_create", "outlet_create", "master_deactivate")
+
+
+def audit_entries(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return master.audit_entries(_requests(t, *MASTER_KINDS), t)
+
+
+def recent_audit_log(spark: SparkSession, source: str, entity_type: str | None = None,
+                     limit: int = 100) -> DataFrame:
+    t = _snap(spark, source)
+    return master.recent_audit_log(master.audit_entries(_requests(t, *MASTER_KINDS), t), t["staff"],
+                                   entity_type, limit)
+
+
+def user_profiles(spark: SparkSession, source: str) -> DataFrame:
+    return access.user_profiles(_snap(spark, source))
+
+
+def effective_permissions(spark: SparkSession, source: str) -> DataFrame:
+    return access.effective_permissions(_snap(spark, source))
+
+
+def authorize_requests(spark: SparkSession, source: str) -> DataFrame:
+    t = _snap(spark, source)
+    return access.authorize_requests(requests.parse_requests(t["field_requests"]), t)
+
+
+# --- approximate dashboards and export ---------------------------------------------------------
+
+def approx_productive_outlets(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    return approx.approx_productive_outlets(_snap(spark, source), period)
+
+
+def approx_outlet_reach_by_sku(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    return approx.approx_outlet_reach_by_sku(_snap(spark, source), period)
+
+
+def export_report_json(spark: SparkSession, source: str, out_dir: str | None = None,
+                       period: Period = REPORT_PERIOD) -> DataFrame:
+    """Write the salesman report as JSON lines and return the records read back."""
+    out_dir = out_dir or os.path.join(checkpoint_root(spark), "exports", "report_by_salesman")
+    report = reports.report_by_salesman(_snap(spark, source), period)
+    export.export_json(report, out_dir)
+    return export.read_export(spark, out_dir, report.schema).orderBy(
+        F.desc("order_value"), F.asc("name"), F.asc("id"))

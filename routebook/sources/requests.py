@@ -49,6 +49,13 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     return decode_log(conform(raw, "field_requests").dropDuplicates(["request_id"]))
 
 
+def parse_kinds(raw: DataFrame, kinds) -> DataFrame:
+    """Parsed requests of the given kinds only; the kind filter is applied
+    before decoding, so it reaches the Parquet scan and only those bodies
+    are decoded."""
+    return parse_requests(raw.filter(F.col("kind").isin(*kinds)))
+
+
 def parse_field_requests(spark: SparkSession, source: str) -> DataFrame:
     """Parsed request log of a snapshot folder, in the published column set."""
     return parse_requests(scan_table(spark, source, "field_requests")).select(*PARSED_COLUMNS)
@@ -56,17 +63,28 @@ def parse_field_requests(spark: SparkSession, source: str) -> DataFrame:
 
 def write_parsed_requests(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     """Write decodable requests partitioned by kind, and a quarantine of the
-    undecodable ones with their raw row. Returns the two paths."""
+    undecodable ones with their raw row, into a new folder ``out_dir``.
+    Returns the two paths."""
     good = os.path.join(out_dir, "requests")
     bad = os.path.join(out_dir, "quarantine")
     (parsed.filter(F.col("valid")).select(*PARSED_COLUMNS, "numbers", "item_numbers")
-     .write.mode("overwrite").partitionBy("kind").parquet(good))
+     .write.partitionBy("kind").parquet(good))
     (parsed.filter(~F.col("valid"))
      .select("request_id", "ts", "logged_at", "user_id", "kind", "content_type", "payload")
-     .write.mode("overwrite").parquet(bad))
+     .write.parquet(bad))
     return {"requests": good, "quarantine": bad}
 
 
+def read_parsed_requests(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read back a written parse: valid requests plus quarantined ones (valid false)."""
+    good = spark.read.parquet(paths["requests"]).select(*PARSED_COLUMNS)
+    bad = spark.read.parquet(paths["quarantine"]).select(
+        "request_id", "ts", "logged_at", "user_id", "kind", F.lit(False).alias("valid"),
+        F.create_map().cast("map<string,string>").alias("fields"),
+        F.array().cast("array<map<string,string>>").alias("items"))
+    return good.unionByName(bad)
+
+
 def of_kind(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.filter(F.col("kind") == kind)
 
