@@ -22,6 +22,7 @@ from routebook.operators import (access, approx, checks, documents, field, finan
 from routebook.session import checkpoint_root, scratch_path
 from routebook.sources import export, requests, tables
 from routebook.sources.tables import Snapshot
+from routebook.streaming import jobs as streams
 
 # The snapshot covers the calendar year 2025.
 REPORT_YEAR = 2025
@@ -427,3 +428,30 @@ def export_report_json(spark: SparkSession, source: str, out_dir: str | None = N
     export.export_json(report, out_dir)
     return export.read_export(spark, out_dir, report.schema).orderBy(
         F.desc("order_value"), F.asc("name"), F.asc("id"))
+
+
+# --- streaming forms -------------------------------------------------------------------------
+
+def _stream_folders(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = scratch_path(spark, label)
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def stream_stock_balances(spark: SparkSession, source: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "stream-stock-balances")
+    return streams.stream_stock_balances(spark, source, out, ck)
+
+
+def stream_parse_requests(spark: SparkSession, source: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "stream-parse-requests")
+    return streams.stream_parse_requests(spark, source, out, ck)
+
+
+def stream_visit_sessions(spark: SparkSession, source: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "stream-visit-sessions")
+    return streams.stream_visit_sessions(spark, source, out, ck)
+
+
+def stream_payments(spark: SparkSession, source: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "stream-payments")
+    return streams.stream_payments(spark, source, out, ck)
