@@ -10,7 +10,6 @@ per (rep, day) and per rep.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,22 +105,18 @@ def _active_assignments(outlets: DataFrame) -> DataFrame:
             .withColumn("assigned", F.lit(True)))
 
 
-def _plan_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    seqs, outs = set(), set()
-    accepted, reasons = [], []
-    for seq, outlet in zip(pdf["sequence_no"], pdf["outlet_id"]):
-        if seq in seqs:
-            accepted.append(False)
-            reasons.append("sequence_taken")
-        elif outlet in outs:
-            accepted.append(False)
-            reasons.append("outlet_taken")
+def _plan_fold(rows: list) -> list:
+    seqs, outs, verdicts = set(), set(), []
+    for row in rows:
+        if row.sequence_no in seqs:
+            verdicts.append((row.request_id, False, "sequence_taken"))
+        elif row.outlet_id in outs:
+            verdicts.append((row.request_id, False, "outlet_taken"))
         else:
-            seqs.add(seq)
-            outs.add(outlet)
-            accepted.append(True)
-            reasons.append(None)
-    return pd.DataFrame({"request_id": pdf["request_id"], "accepted": accepted, "reason": reasons})
+            seqs.add(row.sequence_no)
+            outs.add(row.outlet_id)
+            verdicts.append((row.request_id, True, None))
+    return verdicts
 
 
 def admit_plan_calls(parsed: DataFrame, t) -> DataFrame:
@@ -234,61 +229,31 @@ def _whole_seconds(ts: Column) -> Column:
 def _session_fold(minimum_seconds: int):
     """Ordered pass over one rep's events: snapshot open visit, check-ins, checkouts."""
 
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+    def step(rows: list) -> list:
         open_visit = None  # (visit_id, checkin second)
-        out = {k: [] for k in ("request_id", "kind", "accepted", "reason", "visit_id", "duration", "closes")}
-        for row in pdf.itertuples(index=False):
+        out = []
+        for row in rows:
             if row.kind == "open":
                 open_visit = (row.request_id, row.sec)
                 continue
-            out["request_id"].append(row.request_id)
-            out["kind"].append(row.kind)
-            if row.kind == "checkin":
-                if row.ok:
-                    if open_visit is None:
-                        open_visit = (row.request_id, row.sec)
-                        out["accepted"].append(True)
-                        out["reason"].append(None)
-                        out["visit_id"].append(row.request_id)
-                    else:
-                        out["accepted"].append(False)
-                        out["reason"].append("visit_already_open")
-                        out["visit_id"].append(open_visit[0])
-                else:
-                    out["accepted"].append(False)
-                    out["reason"].append(row.reason)
-                    out["visit_id"].append(None)
-                out["duration"].append(None)
-                out["closes"].append(None)
-                continue
-            # checkout
             if not row.ok:
-                out["accepted"].append(False)
-                out["reason"].append(row.reason)
-                out["visit_id"].append(None)
-                out["duration"].append(None)
-                out["closes"].append(None)
+                out.append((row.request_id, row.kind, False, row.reason, None, None, None))
+            elif row.kind == "checkin":
+                if open_visit is None:
+                    open_visit = (row.request_id, row.sec)
+                    out.append((row.request_id, row.kind, True, None, row.request_id, None, None))
+                else:
+                    out.append((row.request_id, row.kind, False, "visit_already_open", open_visit[0], None, None))
             elif open_visit is None:
-                out["accepted"].append(False)
-                out["reason"].append("no_open_visit")
-                out["visit_id"].append(None)
-                out["duration"].append(None)
-                out["closes"].append(None)
+                out.append((row.request_id, row.kind, False, "no_open_visit", None, None, None))
             else:
                 elapsed = int(row.sec - open_visit[1])
-                out["visit_id"].append(open_visit[0])
-                out["duration"].append(elapsed)
                 if elapsed >= minimum_seconds:
-                    out["accepted"].append(True)
-                    out["reason"].append(None)
-                    out["closes"].append(open_visit[0])
+                    out.append((row.request_id, row.kind, True, None, open_visit[0], elapsed, open_visit[0]))
                     open_visit = None
                 else:
-                    out["accepted"].append(False)
-                    out["reason"].append("visit_too_short")
-                    out["closes"].append(None)
-        return pd.DataFrame(out, columns=list(out)).astype(
-            {"request_id": "int64", "visit_id": "Int64", "duration": "Int64", "closes": "Int64"})
+                    out.append((row.request_id, row.kind, False, "visit_too_short", open_visit[0], elapsed, None))
+        return out
 
     return step
 

@@ -81,19 +81,44 @@ def first_wins(df: DataFrame, keys: Sequence[str], before: Column, after: Column
 
 
 def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
-                step: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Run an ordered pass over each group of ``keys`` with ``applyInPandas``.
-
-    Groups are independent by construction (their keys share no state), so
-    Spark spreads them over the cluster; inside a group ``step`` sees the
-    rows sorted by ``order`` and returns its output rows.
+                step: Callable[[list], list], schema: str) -> DataFrame:
+    """Run an ordered pass over each group of ``keys``.
+
+    Groups are independent by construction (their keys share no state). The
+    events are hash-partitioned on the group keys and sorted by (keys,
+    order) inside each partition, then one Arrow stream per partition goes
+    through ``mapInPandas``: groups are cut where the key changes, so many
+    small groups cost one Python call per batch rather than one per group,
+    and a group spanning two Arrow batches is carried over to the next one.
+    ``step`` gets one group's rows (named tuples, in order) and returns its
+    output rows as tuples in the column order of ``schema`` (a flat DDL).
     """
-    order = list(order)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return step(pdf.sort_values(order, kind="mergesort").reset_index(drop=True))
-
-    return events.groupBy(*keys).applyInPandas(run, schema)
+    keys, order = list(keys), list(order)
+    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+    arranged = events.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+    def key_of(row) -> tuple:
+        return tuple(None if (v is None or (isinstance(v, float) and v != v)) else v
+                     for v in (getattr(row, k) for k in keys))
+
+    def run(batches):
+        pending: list = []
+        pending_key = None
+        for pdf in batches:
+            out: list = []
+            for row in pdf.itertuples(index=False):
+                k = key_of(row)
+                if pending and k != pending_key:
+                    out.extend(step(pending))
+                    pending = []
+                pending_key = k
+                pending.append(row)
+            if out:
+                yield pd.DataFrame(out, columns=columns)
+        if pending:
+            yield pd.DataFrame(step(pending), columns=columns)
+
+    return arranged.mapInPandas(run, schema)
 
 
 def time_of_day_between(ts: Column, start: str, end: str) -> Column:

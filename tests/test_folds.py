@@ -22,10 +22,8 @@ def test_payment_fold_equals_one_sequential_pass(spark, scale):
                    for r in payments.payment_verdicts(parsed, t).collect()}
     _, events = payments.payment_events(parsed, t)
     local = events.toPandas().sort_values(payments.FOLD_ORDER, kind="mergesort").reset_index(drop=True)
-    sequential = payments._payment_fold(local)
-    expected = {int(r.request_id): (r[1], r.accepted, r.reason if isinstance(r.reason, str) else None,
-                                    r.outcome if isinstance(r.outcome, str) else None)
-                for r in sequential.itertuples(index=False)}
+    sequential = payments._payment_fold(list(local.itertuples(index=False)))
+    expected = {int(r[0]): (r[1], r[3], r[4], r[5]) for r in sequential}
     assert distributed == expected
     assert len(distributed) == parsed.count()
 
@@ -39,6 +37,6 @@ def test_payment_fold_state_carries_across_invoices_sharing_a_key():
         {"kind": "req", "request_id": 12, "invoice_id": 2, "amount": 10, "method": "CASH", "key_lc": "k-made-up",
          "key_ok": True, "stateless": None},
     ])
-    out = payments._payment_fold(rows)
-    assert list(out["class"]) == ["NEW", "CONFLICT"]
-    assert list(out["original_payment_id"])[1] == 11
+    out = payments._payment_fold(list(rows.itertuples(index=False)))
+    assert [r[1] for r in out] == ["NEW", "CONFLICT"]
+    assert out[1][2] == 11
