@@ -19,6 +19,7 @@ from routebook.functions.periods import Period
 from routebook.operators import (access, approx, checks, documents, field, finance, fulfilment,
                                  fulfilment_requests, inventory, kpis, master, orders, payments, reports,
                                  stock_requests)
+from routebook.plans import replay
 from routebook.session import checkpoint_root, scratch_path
 from routebook.sources import export, requests, tables
 from routebook.sources.tables import Snapshot
@@ -455,3 +456,17 @@ def stream_visit_sessions(spark: SparkSession, source: str) -> DataFrame:
 def stream_payments(spark: SparkSession, source: str) -> DataFrame:
     out, ck = _stream_folders(spark, "stream-payments")
     return streams.stream_payments(spark, source, out, ck)
+
+
+# --- replays and merges -------------------------------------------------------------------------
+
+def order_to_cash_replay(spark: SparkSession, source: str) -> DataFrame:
+    """Replay the whole request log against the snapshot: every request's verdict."""
+    checkpoint_root(spark)
+    t = _snap(spark, source)
+    return replay.order_to_cash_replay(replay.parsed_log(t), t)
+
+
+def merge_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Apply snapshot repairs through the merge modes and report the row counts."""
+    return replay.apply_snapshot_changes(_snap(spark, source))
