@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebook.operators.rules import (first_failed, first_wins, fold_groups, time_of_day_between,
+from routebook.operators.rules import (first_failed, first_wins, fold_groups, materialize, time_of_day_between,
                                        with_requester)
 from routebook.schemas import DEFAULT_SETTINGS, EARTH_RADIUS_METERS, FieldSettings
 from routebook.sources import requests as rq
@@ -295,7 +295,7 @@ def session_events(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS)
                       F.lit(None).cast("long").alias("visit_id"), F.lit(None).cast("long").alias("duration"),
                       F.lit(None).cast("long").alias("closes")))
     facts = events.filter(F.col("kind") != "open").select("request_id", "sales_id", "ts")
-    return folded.unionByName(no_rep).join(facts, "request_id")
+    return materialize(folded.unionByName(no_rep).join(facts, "request_id"))
 
 
 def validate_checkouts(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.operators import field
-from routebook.operators.rules import first_failed, first_wins, with_requester
+from routebook.operators.rules import first_failed, first_wins, materialize, with_requester
 from routebook.sources import requests as rq
 
 MONEY = "decimal(15,2)"
@@ -114,7 +114,7 @@ def price_order_lines(parsed: DataFrame, t, admitted: DataFrame | None = None) -
 def take_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataFrame:
     """The order-taking job: admitted requests become SUBMITTED orders with
     totals summed from their already rounded lines (no tax)."""
-    admitted = admit_orders(parsed, t, events)
+    admitted = materialize(admit_orders(parsed, t, events))
     lines = price_order_lines(parsed, t, admitted)
     totals = lines.groupBy("order_id").agg(F.sum("gross").alias("subtotal"),
                                            F.sum("discount_amount").alias("discount_total"))

@@ -121,6 +121,15 @@ def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
     return arranged.mapInPandas(run, schema)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it
+    back, so plans that use it several times compute it once and a lost
+    executor does not recompute its whole lineage."""
+    from routebook.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def time_of_day_between(ts: Column, start: str, end: str) -> Column:
     """True when the wall-clock time of ``ts`` (to the second) lies in [start, end]."""
     hms = F.date_format(ts, "HH:mm:ss")

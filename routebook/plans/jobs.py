@@ -19,6 +19,7 @@ from routebook.functions.periods import Period
 from routebook.operators import (access, approx, checks, documents, field, finance, fulfilment,
                                  fulfilment_requests, inventory, kpis, master, orders, payments, reports,
                                  stock_requests)
+from routebook.operators.rules import materialize
 from routebook.plans import replay
 from routebook.session import checkpoint_root, scratch_path
 from routebook.sources import export, requests, tables
@@ -163,7 +164,9 @@ VISIT_KINDS = ("visit_checkin", "visit_checkout")
 
 
 def _requests(t: Snapshot, *kinds: str) -> DataFrame:
-    return requests.parse_kinds(t["field_requests"], kinds)
+    """Parsed requests of some kinds, written once to the checkpoint folder
+    so the jobs that read them several times decode each body once."""
+    return materialize(requests.parse_kinds(t["field_requests"], kinds))
 
 
 def parse_field_requests(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
