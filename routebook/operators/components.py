@@ -36,9 +36,14 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     for _ in range(MAX_ROUNDS):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("g").alias("g"))
         pushed = e.join(right_labels, "r").groupBy("l").agg(F.min("g").alias("g_new"))
-        nxt = (labels.join(pushed, "l", "left")
-               .select("l", F.least("g", F.coalesce("g_new", "g")).alias("g"),
-                       (F.coalesce("g_new", "g") < F.col("g")).alias("moved"))
+        stepped = labels.join(pushed, "l", "left").select(
+            "l", F.col("g").alias("g_old"), F.least("g", F.coalesce("g_new", "g")).alias("g"))
+        # Pointer jumping: a node also takes its label's label, so long chains
+        # settle in a logarithmic number of rounds.
+        hops = stepped.select(F.col("l").alias("g"), F.col("g").alias("g_hop"))
+        nxt = (stepped.join(hops, "g", "left")
+               .select("l", F.least("g", F.coalesce("g_hop", "g")).alias("g"), "g_old")
+               .withColumn("moved", F.col("g") < F.col("g_old")).drop("g_old")
                .checkpoint(eager=True))
         labels = nxt.select("l", "g")
         if nxt.filter("moved").limit(1).count() == 0:
