@@ -135,3 +135,10 @@ def authorize_requests(parsed: DataFrame, t) -> DataFrame:
     return df.select("request_id", "ts", "user_id", "kind", "role_code", "permission", "required_role",
                      reason.isNull().alias("authorized"), reason.alias("reason"))
 
+
+
+# Reference SQL (DuckDB).
+USER_PROFILES_SQL = """
+SELECT id AS user_id, username, full_name, phone, role_code, CASE WHEN rep_active THEN sales_id END AS sales_id
+FROM staff WHERE is_active
+"""

@@ -284,3 +284,80 @@ WHERE r.status = 'COMMITTED'
                   WHERE m.reference_type = 'ORDER' AND m.reference_id = o.id
                     AND m.product_id = r.product_id AND m.movement_type = 'SALE')
 """
+
+
+def _key_sql(table: str, key_name: str, source: str, cols: list[str], text_cols: set[str]) -> str:
+    groups = ", ".join(f"lower(strip_accents(rtrim({c}, ' ')))" if c in text_cols else c for c in cols)
+    shown = ", ".join(f"min({c})" if c in text_cols else f"CAST(min({c}) AS VARCHAR)" for c in cols)
+    present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+    return (f"SELECT '{table}' AS table_name, '{key_name}' AS key_name, concat_ws('|', {shown}) AS key_value, "
+            f"count(*)::BIGINT AS count FROM {source} WHERE {present} GROUP BY {groups} HAVING count(*) > 1")
+
+
+# Reference SQL (DuckDB): every declared unique key, one SELECT per key.
+UNIQUE_KEYS_SQL = "\nUNION ALL\n".join([
+    _key_sql("areas", "code", "areas", ["code"], {"code"}),
+    _key_sql("products", "sku", "products", ["sku"], {"sku"}),
+    _key_sql("staff", "username", "staff", ["username"], {"username"}),
+    _key_sql("staff", "sales_id", "staff", ["sales_id"], set()),
+    _key_sql("staff", "employee_code", "staff", ["employee_code"], {"employee_code"}),
+    _key_sql("outlets", "code", "outlets", ["code"], {"code"}),
+    _key_sql("stock_locations", "code", "stock_locations", ["code"], {"code"}),
+    _key_sql("visits", "active_sales_id", "(SELECT sales_id AS active_sales_id FROM visits WHERE status = 'ACTIVE')",
+             ["active_sales_id"], set()),
+    _key_sql("order_headers", "order_number", "order_headers", ["order_number"], {"order_number"}),
+    _key_sql("order_items", "order_id+product_id", "order_items", ["order_id", "product_id"], set()),
+    _key_sql("reservations", "order_id+stock_location_id+product_id",
+             "(SELECT id AS order_id, r.stock_location_id, r.product_id "
+             "FROM (SELECT id, unnest(reservations) AS r FROM order_headers))",
+             ["order_id", "stock_location_id", "product_id"], set()),
+    _key_sql("stock_movements", "movement_number", "stock_movements", ["movement_number"], {"movement_number"}),
+    _key_sql("deliveries", "delivery_number", "deliveries", ["delivery_number"], {"delivery_number"}),
+    _key_sql("delivery_lines", "delivery_id+product_id",
+             "(SELECT id AS delivery_id, l.product_id FROM (SELECT id, unnest(lines) AS l FROM deliveries))",
+             ["delivery_id", "product_id"], set()),
+    _key_sql("returns", "return_number", "(SELECT r.return_number FROM (SELECT unnest(returns) AS r FROM deliveries))",
+             ["return_number"], {"return_number"}),
+    _key_sql("return_lines", "return_id+product_id",
+             "(SELECT r.id AS return_id, l.product_id FROM (SELECT unnest(returns) AS r FROM deliveries), "
+             "unnest(r.lines) AS u(l))", ["return_id", "product_id"], set()),
+    _key_sql("invoices", "invoice_number", "invoices", ["invoice_number"], {"invoice_number"}),
+    _key_sql("payments", "payment_number",
+             "(SELECT p.payment_number FROM (SELECT unnest(payments) AS p FROM invoices))",
+             ["payment_number"], {"payment_number"}),
+    _key_sql("payments", "idempotency_key",
+             "(SELECT p.idempotency_key FROM (SELECT unnest(payments) AS p FROM invoices))",
+             ["idempotency_key"], {"idempotency_key"}),
+])
+
+
+def _reference_values_sql(table: str, path: str) -> str:
+    steps = path.split(".")
+    if path == "area_ids":
+        return f"(SELECT unnest(area_ids) AS value FROM {table})"
+    if len(steps) == 1:
+        return f"(SELECT {path} AS value FROM {table})"
+    if len(steps) == 2:
+        return f"(SELECT x.{steps[1]} AS value FROM (SELECT unnest({steps[0]}) AS x FROM {table}))"
+    return (f"(SELECT y.{steps[2]} AS value FROM (SELECT unnest({steps[0]}) AS x FROM {table}), "
+            f"unnest(x.{steps[1]}) AS u(y))")
+
+
+# Reference SQL (DuckDB): one anti-join per declared reference.
+FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{child}' AS table_name, '{path}' AS column_name, CAST(v.value AS BIGINT) AS value "
+    f"FROM {_reference_values_sql(child, path)} v WHERE v.value IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM {parent} p WHERE p.{parent_col} = v.value)"
+    for child, path, parent, parent_col in FOREIGN_KEYS)
+
+# Reference SQL (DuckDB): the scorecard over the checks' own SQL.
+DATA_QUALITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS check_name, count(*)::BIGINT AS violations, count(*) = 0 AS passed FROM ({sql})"
+    for name, sql in [
+        ("check_negative_stock", inventory.NEGATIVE_STOCK_SQL),
+        ("check_unrecorded_commits", UNRECORDED_COMMITS_SQL),
+        ("check_overpaid_invoices", finance.OVERPAID_INVOICES_SQL),
+        ("check_excess_returns", fulfilment.EXCESS_RETURNS_SQL),
+        ("check_unique_keys", UNIQUE_KEYS_SQL),
+        ("check_foreign_keys", FOREIGN_KEYS_SQL),
+    ])

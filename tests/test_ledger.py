@@ -53,3 +53,18 @@ def test_match_delivery_to_order_flags_differences(spark, mid_dir):
     assert len(rows) == t["deliveries"].count()
     assert any(r["matches"] for r in rows) and any(not r["matches"] for r in rows)
     assert all((r["reason"] is None) == r["matches"] for r in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["unique", "foreign", "summary", "profiles"])
+def test_checks_match_sql(spark, scale, name):
+    from routebook.operators import access
+    from tests.conftest import data_dir
+    build, sql = {
+        "unique": (checks.check_unique_keys, checks.UNIQUE_KEYS_SQL),
+        "foreign": (checks.check_foreign_keys, checks.FOREIGN_KEYS_SQL),
+        "summary": (checks.data_quality_summary, checks.DATA_QUALITY_SUMMARY_SQL),
+        "profiles": (access.user_profiles, access.USER_PROFILES_SQL),
+    }[name]
+    folder = data_dir(scale)
+    assert_same_rows(build(Snapshot(spark, folder)), duck_connect(folder), sql)
