@@ -89,20 +89,21 @@ def check_unique_keys(t) -> DataFrame:
 
     Text keys compare ignoring case, accents and trailing spaces and show
     their smallest spelling; a row with any NULL key part never collides.
+    All keys are tagged and unioned into one (table, key, value) stream and
+    counted with a single aggregation, so the check costs one shuffle of key
+    values however many keys are declared.
     """
     parts = []
     for table, key_name, rows, cols, text_cols in _unique_key_sources(t):
         not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        groups = [text_key(F.col(c)).alias(f"k_{c}") if c in text_cols else F.col(c).alias(f"k_{c}")
-                  for c in cols]
-        shown = [F.min(binary(F.col(c))).alias(f"v_{c}") if c in text_cols
-                 else F.first(F.col(c)).cast("string").alias(f"v_{c}") for c in cols]
-        dup = (rows.filter(not_null).groupBy(*groups).agg(F.count(F.lit(1)).alias("count"), *shown)
-               .filter(F.col("count") > 1))
-        parts.append(dup.select(F.lit(table).alias("table_name"), F.lit(key_name).alias("key_name"),
-                                F.concat_ws("|", *[F.col(f"v_{c}") for c in cols]).alias("key_value"),
-                                "count"))
-    return reduce(DataFrame.unionByName, parts)
+        value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+        parts.append(rows.filter(not_null).select(F.lit(table).alias("table_name"),
+                                                  F.lit(key_name).alias("key_name"), value.alias("value")))
+    values = reduce(DataFrame.unionByName, parts)
+    dup = (values.groupBy("table_name", "key_name", text_key(F.col("value")).alias("k"))
+           .agg(F.count(F.lit(1)).alias("count"), F.min(binary(F.col("value"))).alias("key_value"))
+           .filter(F.col("count") > 1))
+    return dup.select("table_name", "key_name", "key_value", "count")
 
 
 # --- foreign keys ------------------------------------------------------------
@@ -159,15 +160,24 @@ FOREIGN_KEYS = [
 
 
 def check_foreign_keys(t) -> DataFrame:
-    """Each distinct non-NULL reference value with no parent row."""
-    parts = []
-    for child, path, parent, parent_col in FOREIGN_KEYS:
-        values = _column(t, child, path).filter(F.col("value").isNotNull()).distinct()
-        parents = t[parent].select(F.col(parent_col).alias("value")).filter(F.col("value").isNotNull())
-        dangling = values.join(parents, "value", "left_anti")
-        parts.append(dangling.select(F.lit(child).alias("table_name"), F.lit(path).alias("column_name"),
-                                     F.col("value").cast("bigint").alias("value")))
-    return reduce(DataFrame.unionByName, parts)
+    """Each distinct non-NULL reference value with no parent row.
+
+    Child references of every declared key are tagged with their parent and
+    unioned, parent keys likewise, and one anti join on (parent, value) finds
+    the dangling ones: one shuffle of each side for all references together.
+    """
+    children = reduce(DataFrame.unionByName, [
+        _column(t, child, path).filter(F.col("value").isNotNull())
+        .select(F.lit(child).alias("table_name"), F.lit(path).alias("column_name"),
+                F.lit(f"{parent}.{parent_col}").alias("parent"), F.col("value").cast("bigint").alias("value"))
+        for child, path, parent, parent_col in FOREIGN_KEYS]).distinct()
+    parent_keys = sorted({(parent, parent_col) for _, _, parent, parent_col in FOREIGN_KEYS})
+    parents = reduce(DataFrame.unionByName, [
+        t[parent].select(F.lit(f"{parent}.{col}").alias("parent"), F.col(col).cast("bigint").alias("value"))
+        .filter(F.col("value").isNotNull())
+        for parent, col in parent_keys])
+    return (children.join(parents, ["parent", "value"], "left_anti")
+            .select("table_name", "column_name", "value"))
 
 
 # --- column domains ----------------------------------------------------------
