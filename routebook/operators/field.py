@@ -237,7 +237,11 @@ def _session_fold(minimum_seconds: int):
                 open_visit = (row.request_id, row.sec)
                 continue
             if not row.ok:
-                out.append((row.request_id, row.kind, False, row.reason, None, None, None))
+                if row.kind == "checkout" and open_visit is not None:
+                    elapsed = int(row.sec - open_visit[1])
+                    out.append((row.request_id, row.kind, False, row.reason, open_visit[0], elapsed, None))
+                else:
+                    out.append((row.request_id, row.kind, False, row.reason, None, None, None))
             elif row.kind == "checkin":
                 if open_visit is None:
                     open_visit = (row.request_id, row.sec)
