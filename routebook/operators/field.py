@@ -403,3 +403,22 @@ ACTIVE_VISITS_SQL = """
 SELECT v.id AS visit_id, v.sales_id, v.outlet_id, o.code AS outlet_code, o.name AS outlet_name, v.checkin_at
 FROM visits v JOIN outlets o ON o.id = v.outlet_id WHERE v.status = 'ACTIVE'
 """
+
+
+def plan_call_adherence(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Was each accepted planned call visited?
+
+    One row per accepted plan call: the rep's first check-in at that outlet
+    on the planned day (snapshot visits and visits opened in the log), and
+    whether there was one. Visits are aggregated by (rep, outlet, day) before
+    the join, so a busy outlet costs one row per rep and day.
+    """
+    calls = admit_plan_calls(parsed, t).filter("accepted").select(
+        "sales_id", "plan_date", "sequence_no", "outlet_id")
+    visits = (visit_intervals(parsed, t, cfg)
+              .groupBy("sales_id", "outlet_id", F.to_date("open_ts").alias("plan_date"))
+              .agg(F.min("open_ts").alias("first_checkin_at")))
+    return (calls.join(visits, ["sales_id", "outlet_id", "plan_date"], "left")
+            .select("sales_id", "plan_date", "sequence_no", "outlet_id",
+                    F.col("first_checkin_at").isNotNull().alias("visited"), "first_checkin_at")
+            .orderBy("sales_id", "plan_date", "sequence_no"))

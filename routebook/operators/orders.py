@@ -202,13 +202,24 @@ def order_detail(t, ids: list[int] | None = None) -> DataFrame:
                     F.coalesce("items", F.array().cast(f"array<{element}>")).alias("items")))
 
 
+def scope_rows(rows: DataFrame, staff: DataFrame, row_key: str, owner_col: str = "sales_id") -> DataFrame:
+    """Row-level scoping: (viewer_user_id, row key) for every active SALES-role
+    user and every row of ``rows`` whose ``owner_col`` is the viewer's rep.
+
+    Works for any table carrying a rep column (orders, stock locations, plan
+    calls, deliveries, invoices, settlements). Other roles see every row and
+    are not listed; a SALES user without a rep profile sees nothing.
+    """
+    viewers = (staff.filter(F.col("is_active") & (F.col("role_code") == "SALES") & F.col("sales_id").isNotNull())
+               .select(F.col("id").alias("viewer_user_id"), F.col("sales_id").alias("_owner")))
+    owned = rows.select(F.col(row_key), F.col(owner_col).alias("_owner"))
+    return viewers.join(owned, "_owner").select("viewer_user_id", row_key)
+
+
 def scope_to_owner(t) -> DataFrame:
-    """Row-level scoping of orders: each active SALES-role user sees the
-    orders of their own rep profile (other roles see everything)."""
-    viewers = (t["staff"].filter(F.col("is_active") & (F.col("role_code") == "SALES") & F.col("sales_id").isNotNull())
-               .select(F.col("id").alias("viewer_user_id"), "sales_id"))
+    """Each active SALES-role user's visible orders: those of their own rep profile."""
     orders = t["order_headers"].select(F.col("id").alias("order_id"), "sales_id")
-    return viewers.join(orders, "sales_id").select("viewer_user_id", "order_id")
+    return scope_rows(orders, t["staff"], "order_id")
 
 
 def with_owner_check(df: DataFrame, staff: DataFrame, owner_col: str) -> DataFrame:

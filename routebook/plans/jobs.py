@@ -473,3 +473,9 @@ def order_to_cash_replay(spark: SparkSession, source: str) -> DataFrame:
 def merge_changes(spark: SparkSession, source: str) -> DataFrame:
     """Apply snapshot repairs through the merge modes and report the row counts."""
     return replay.apply_snapshot_changes(_snap(spark, source))
+
+
+def plan_call_adherence(spark: SparkSession, source: str) -> DataFrame:
+    """Accepted planned calls with whether (and when) the rep visited the outlet that day."""
+    t = _snap(spark, source)
+    return field.plan_call_adherence(_requests(t, "plan_call", *VISIT_KINDS), t)

@@ -264,3 +264,19 @@ def test_negative_and_zero_balances_stay(spark):
     t = snapshot(spark, stock_movements=moves)
     got = {(r["location_id"], r["product_id"]): r["qty"] for r in inventory.stock_balances(t["stock_movements"]).collect()}
     assert got == {(1, 7): Decimal("-3.000"), (2, 7): Decimal("8.000"), (3, 8): Decimal("0.000")}
+
+
+def test_plan_call_adherence_marks_visited_calls(spark):
+    staff = [staff_row(1, sales_id=500)]
+    outlets = [outlet_row(1, "-6.82", "107.14", reps=[500]), outlet_row(2, "-6.83", "107.15", reps=[500])]
+    day = "2026-01-05"
+    checkin = {"outlet_id": 1, "latitude": "-6.82", "longitude": "107.14", "photo_path": "visits/a.jpg"}
+    log = [request(101, "plan_call", 9, at(-3600), {"sales_id": 500, "date": day, "outlet_id": 1,
+                                                    "sequence_no": 1}, form=True),
+           request(102, "plan_call", 9, at(-3500), {"sales_id": 500, "date": day, "outlet_id": 2,
+                                                    "sequence_no": 2}, form=True),
+           request(103, "visit_checkin", 1, at(0), checkin, form=True)]
+    t = snapshot(spark, staff=staff, outlets=outlets, field_requests=log)
+    rows = field.plan_call_adherence(rq.parse_requests(t["field_requests"]), t).collect()
+    assert [(r["outlet_id"], r["visited"], r["first_checkin_at"]) for r in rows] == [(1, True, at(0)),
+                                                                                    (2, False, None)]
