@@ -105,18 +105,17 @@ def _active_assignments(outlets: DataFrame) -> DataFrame:
             .withColumn("assigned", F.lit(True)))
 
 
-def _plan_fold(rows: list) -> list:
-    seqs, outs, verdicts = set(), set(), []
+def _plan_fold(rows):
+    seqs, outs = set(), set()
     for row in rows:
         if row.sequence_no in seqs:
-            verdicts.append((row.request_id, False, "sequence_taken"))
+            yield (row.request_id, False, "sequence_taken")
         elif row.outlet_id in outs:
-            verdicts.append((row.request_id, False, "outlet_taken"))
+            yield (row.request_id, False, "outlet_taken")
         else:
             seqs.add(row.sequence_no)
             outs.add(row.outlet_id)
-            verdicts.append((row.request_id, True, None))
-    return verdicts
+            yield (row.request_id, True, None)
 
 
 def admit_plan_calls(parsed: DataFrame, t) -> DataFrame:
@@ -229,9 +228,8 @@ def _whole_seconds(ts: Column) -> Column:
 def _session_fold(minimum_seconds: int):
     """Ordered pass over one rep's events: snapshot open visit, check-ins, checkouts."""
 
-    def step(rows: list) -> list:
+    def step(rows):
         open_visit = None  # (visit_id, checkin second)
-        out = []
         for row in rows:
             if row.kind == "open":
                 open_visit = (row.request_id, row.sec)
@@ -239,25 +237,24 @@ def _session_fold(minimum_seconds: int):
             if not row.ok:
                 if row.kind == "checkout" and open_visit is not None:
                     elapsed = int(row.sec - open_visit[1])
-                    out.append((row.request_id, row.kind, False, row.reason, open_visit[0], elapsed, None))
+                    yield (row.request_id, row.kind, False, row.reason, open_visit[0], elapsed, None)
                 else:
-                    out.append((row.request_id, row.kind, False, row.reason, None, None, None))
+                    yield (row.request_id, row.kind, False, row.reason, None, None, None)
             elif row.kind == "checkin":
                 if open_visit is None:
                     open_visit = (row.request_id, row.sec)
-                    out.append((row.request_id, row.kind, True, None, row.request_id, None, None))
+                    yield (row.request_id, row.kind, True, None, row.request_id, None, None)
                 else:
-                    out.append((row.request_id, row.kind, False, "visit_already_open", open_visit[0], None, None))
+                    yield (row.request_id, row.kind, False, "visit_already_open", open_visit[0], None, None)
             elif open_visit is None:
-                out.append((row.request_id, row.kind, False, "no_open_visit", None, None, None))
+                yield (row.request_id, row.kind, False, "no_open_visit", None, None, None)
             else:
                 elapsed = int(row.sec - open_visit[1])
                 if elapsed >= minimum_seconds:
-                    out.append((row.request_id, row.kind, True, None, open_visit[0], elapsed, open_visit[0]))
+                    yield (row.request_id, row.kind, True, None, open_visit[0], elapsed, open_visit[0])
                     open_visit = None
                 else:
-                    out.append((row.request_id, row.kind, False, "visit_too_short", open_visit[0], elapsed, None))
-        return out
+                    yield (row.request_id, row.kind, False, "visit_too_short", open_visit[0], elapsed, None)
 
     return step
 

@@ -12,7 +12,7 @@ sequence of earlier acceptances run as folds (see :func:`fold_groups`).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -80,18 +80,43 @@ def first_wins(df: DataFrame, keys: Sequence[str], before: Column, after: Column
             .drop("_before", "_after", "_taken", "_first"))
 
 
+class _Peekable:
+    """An iterator that can look at its next item without taking it."""
+
+    _EMPTY = object()
+
+    def __init__(self, items):
+        self._items = iter(items)
+        self._next = self._EMPTY
+
+    def peek(self):
+        if self._next is self._EMPTY:
+            self._next = next(self._items, self._EMPTY)
+        return self._next
+
+    def take(self):
+        item = self.peek()
+        self._next = self._EMPTY
+        return item
+
+    def done(self) -> bool:
+        return self.peek() is self._EMPTY
+
+
 def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
-                step: Callable[[list], list], schema: str) -> DataFrame:
+                step: Callable[[Iterable], Iterable[tuple]], schema: str,
+                flush_rows: int = 10000) -> DataFrame:
     """Run an ordered pass over each group of ``keys``.
 
     Groups are independent by construction (their keys share no state). The
     events are hash-partitioned on the group keys and sorted by (keys,
     order) inside each partition, then one Arrow stream per partition goes
-    through ``mapInPandas``: groups are cut where the key changes, so many
-    small groups cost one Python call per batch rather than one per group,
-    and a group spanning two Arrow batches is carried over to the next one.
-    ``step`` gets one group's rows (named tuples, in order) and returns its
-    output rows as tuples in the column order of ``schema`` (a flat DDL).
+    through ``mapInPandas``. ``step`` is a generator: it receives one group's
+    rows lazily (named tuples, in order) and yields output rows as tuples in
+    the column order of ``schema`` (a flat DDL). Rows flow straight from the
+    Arrow batches into the step and results leave in chunks of
+    ``flush_rows``, so memory holds the step's state, never a whole group,
+    and many small groups cost no per-group Python call overhead.
     """
     keys, order = list(keys), list(order)
     columns = [part.strip().split(" ")[0] for part in schema.split(",")]
@@ -102,21 +127,25 @@ def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
                      for v in (getattr(row, k) for k in keys))
 
     def run(batches):
-        pending: list = []
-        pending_key = None
-        for pdf in batches:
-            out: list = []
-            for row in pdf.itertuples(index=False):
-                k = key_of(row)
-                if pending and k != pending_key:
-                    out.extend(step(pending))
-                    pending = []
-                pending_key = k
-                pending.append(row)
-            if out:
-                yield pd.DataFrame(out, columns=columns)
-        if pending:
-            yield pd.DataFrame(step(pending), columns=columns)
+        rows = _Peekable(row for pdf in batches for row in pdf.itertuples(index=False))
+        out: list = []
+        while not rows.done():
+            key = key_of(rows.peek())
+
+            def group():
+                while not rows.done() and key_of(rows.peek()) == key:
+                    yield rows.take()
+
+            members = group()
+            for result in step(members):
+                out.append(result)
+                if len(out) >= flush_rows:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+            for _ in members:
+                pass
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return arranged.mapInPandas(run, schema)
 

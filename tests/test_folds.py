@@ -22,7 +22,7 @@ def test_payment_fold_equals_one_sequential_pass(spark, scale):
                    for r in payments.payment_verdicts(parsed, t).collect()}
     _, events = payments.payment_events(parsed, t)
     local = events.toPandas().sort_values(payments.FOLD_ORDER, kind="mergesort").reset_index(drop=True)
-    sequential = payments._payment_fold(list(local.itertuples(index=False)))
+    sequential = list(payments._payment_fold(local.itertuples(index=False)))
     expected = {int(r[0]): (r[1], r[3], r[4], r[5]) for r in sequential}
     assert distributed == expected
     assert len(distributed) == parsed.count()
@@ -37,6 +37,31 @@ def test_payment_fold_state_carries_across_invoices_sharing_a_key():
         {"kind": "req", "request_id": 12, "invoice_id": 2, "amount": 10, "method": "CASH", "key_lc": "k-made-up",
          "key_ok": True, "stateless": None},
     ])
-    out = payments._payment_fold(list(rows.itertuples(index=False)))
+    out = list(payments._payment_fold(rows.itertuples(index=False)))
     assert [r[1] for r in out] == ["NEW", "CONFLICT"]
     assert out[1][2] == 11
+
+
+def test_fold_runner_streams_groups_across_batches(spark):
+    """Groups larger than one Arrow batch are folded in order without being
+    collected: a running count per group must reach the group's size."""
+    from routebook.operators.rules import fold_groups
+
+    def running(rows):
+        n = 0
+        for row in rows:
+            n += 1
+            yield (row.g, row.i, n)
+
+    events = spark.range(0, 30000).selectExpr("id % 3 AS g", "id AS i")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    try:
+        out = fold_groups(events, ["g"], ["i"], running, "g long, i long, n long").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r["g"], []).append((r["i"], r["n"]))
+    for g, pairs in by_group.items():
+        pairs.sort()
+        assert [n for _, n in pairs] == list(range(1, 10001))
