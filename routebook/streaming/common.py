@@ -47,7 +47,7 @@ def read_table_stream(spark: SparkSession, source: str, name: str, max_files: in
     return conform(reader.parquet(table_stream_path(spark, source, name)), name)
 
 
-def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str | None:
+def write_epoch(df: DataFrame, root: str, epoch_id: int, partition_by: list[str] | None = None) -> str | None:
     """Write one micro-batch to ``root/epoch=<n>`` unless that epoch is already complete."""
     spark = df.sparkSession
     path = os.path.join(root, f"epoch={epoch_id:012d}")
@@ -55,7 +55,8 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> str | None:
         return None
     if exists(spark, path):
         path = f"{path}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return path
 
 

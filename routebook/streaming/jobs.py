@@ -24,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from routebook.operators import field, inventory, payments
 from routebook.sources import requests as rq
@@ -108,18 +109,46 @@ def read_parsed_stream(spark: SparkSession, out_root: str) -> DataFrame:
 RAW_COLUMNS = ["request_id", "ts", "logged_at", "user_id", "kind", "content_type", "payload"]
 
 
-def _store_and_recompute(t: Snapshot, store: str, results: str, recompute):
+# Event stores are split into this many hash buckets of their fold key, so a
+# micro-batch reads back only the buckets of the keys it touched.
+STORE_BUCKETS = 64
+
+
+def _store_and_recompute(t: Snapshot, store: str, results: str, recompute, bucket_of=None):
     """foreachBatch body: append the batch to the event store, then recompute
-    the keys it touched from the whole store and write their new results."""
+    the keys it touched from the store and write their new results.
+
+    With ``bucket_of`` (batch -> the batch with a ``bucket`` column), the
+    store is partitioned by bucket and only the touched buckets are read back.
+    """
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        write_epoch(batch.select(*RAW_COLUMNS), store, epoch)
-        history = conform(read_epochs(spark, store, declared_schema("field_requests")).drop("epoch"), "field_requests")
-        out = recompute(batch, history)
+        schema = declared_schema("field_requests")
+        if bucket_of is None:
+            write_epoch(batch.select(*RAW_COLUMNS), store, epoch)
+            history = read_epochs(spark, store, schema)
+        else:
+            bucketed = bucket_of(batch).select(*RAW_COLUMNS, "bucket")
+            write_epoch(bucketed, store, epoch, partition_by=["bucket"])
+            # The touched bucket numbers: at most STORE_BUCKETS small integers.
+            touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
+            with_bucket = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+            history = read_epochs(spark, store, with_bucket).filter(F.col("bucket").isin(touched))
+        out = recompute(batch, conform(history.drop("epoch", "bucket"), "field_requests"))
         write_epoch(out, results, epoch)
     return run
 
 
+def _rep_bucket(t: Snapshot):
+    reps = t["staff"].select(F.col("id").alias("user_id"), "sales_id")
+
+    def bucket_of(batch: DataFrame) -> DataFrame:
+        rep = batch.join(reps, "user_id", "left")
+        return rep.withColumn("bucket", F.coalesce(
+            F.pmod(F.xxhash64("sales_id"), F.lit(STORE_BUCKETS)), F.lit(-1)).cast("int"))
+    return bucket_of
+
+
 def _visit_recompute(t: Snapshot):
     reps = t["staff"].select(F.col("id").alias("user_id"), "sales_id")
 
@@ -152,7 +181,7 @@ def stream_visit_sessions(spark: SparkSession, source: str, out_root: str, check
     feed = read_table_stream(spark, source, "field_requests", max_files).filter(
         F.col("kind").isin("visit_checkin", "visit_checkout"))
     body = _store_and_recompute(t, os.path.join(out_root, "events"), os.path.join(out_root, "sessions"),
-                                _visit_recompute(t))
+                                _visit_recompute(t), bucket_of=_rep_bucket(t))
     run_available(feed.writeStream.foreachBatch(body), checkpoint)
     return read_visit_sessions(spark, out_root)
 
