@@ -1,6 +1,6 @@
-"""Text comparison as the source database does it.
+"""Text comparison as the back-office database does it.
 
-Text keys in the source compare ignoring case, accents and trailing spaces.
+Text keys in the back office compare ignoring case, accents and trailing spaces.
 Spark's ICU collation ``UNICODE_CI_AI_RTRIM`` gives the same equality, so
 grouping, joining and de-duplicating on a collated column needs no
 hand-written normalisation and stays inside whole-stage code generation.
@@ -15,7 +15,7 @@ SOURCE_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
 def text_key(col: Column | str) -> Column:
-    """The column under the source's case-, accent- and trailing-space-blind collation."""
+    """The column under the back office's case-, accent- and trailing-space-blind collation."""
     c = F.col(col) if isinstance(col, str) else col
     return F.collate(c, SOURCE_COLLATION)
 

@@ -4,7 +4,7 @@ Admission needs no fold: once visit sessions are known, "the visit was open
 at that moment" is an interval condition on a join of each request to its
 visit, and every other rule looks at the request or the catalogue only.
 Lines are priced with exact decimal arithmetic, rounded half away from zero
-to the stored scale at every step, as the source stores them.
+to the stored scale at every step, as the back office stores them.
 """
 
 from __future__ import annotations

@@ -87,7 +87,7 @@ COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "field_requests": {},
 }
 
-# Enumerations declared by the source schema.
+# Enumerations declared by the back-office schema.
 ENUMS: dict[tuple[str, str], tuple[str, ...]] = {
     ("staff", "role_code"): ("OWNER", "ADMIN", "SUPERVISOR", "SALES", "WAREHOUSE"),
     ("outlets", "visit_route"): ("ODD", "EVEN", "DAILY", "CUSTOM"),
@@ -131,7 +131,7 @@ MAX_LENGTHS: dict[tuple[str, str], int] = {
 
 @dataclass(frozen=True)
 class FieldSettings:
-    """Company settings that field rules read (single row in the source)."""
+    """Company settings that field rules read (a single row in the back office)."""
 
     timezone: str = "Asia/Jakarta"
     operational_start: str = "08:00:00"
