@@ -24,6 +24,7 @@ from routebook.operators import (checks, field, finance, fulfilment_requests, in
                                  stock_requests)
 from routebook.operators.merge import merge_changes
 from routebook.sources import requests as rq
+from routebook.session import scratch_path
 from routebook.sources.tables import Snapshot
 
 VERDICT_COLUMNS = ["request_id", "kind", "accepted", "reason"]
@@ -149,5 +150,6 @@ def apply_snapshot_changes(t: Snapshot) -> DataFrame:
 
 
 def parsed_log(t: Snapshot) -> DataFrame:
-    """One parse of the whole log, checkpointed to the shared folder."""
-    return rq.parse_requests(t["field_requests"]).checkpoint(eager=True)
+    """One parse of the whole log, written to a new folder under the shared
+    checkpoint folder, partitioned by kind."""
+    return rq.stage_by_kind(rq.parse_requests(t["field_requests"]), scratch_path(t.spark, "replay-requests"))

@@ -75,6 +75,15 @@ def write_parsed_requests(parsed: DataFrame, out_dir: str) -> dict[str, str]:
     return {"requests": good, "quarantine": bad}
 
 
+def stage_by_kind(parsed: DataFrame, out_dir: str) -> DataFrame:
+    """Write a decoded log (all columns) into a new folder partitioned by
+    kind and read it back, so each job's kind filter prunes to its own
+    partitions instead of scanning the whole log."""
+    parsed.select("request_id", "ts", "logged_at", "user_id", "kind", "content_type", "payload", "valid",
+                  "fields", "items", "numbers", "item_numbers").write.partitionBy("kind").parquet(out_dir)
+    return parsed.sparkSession.read.parquet(out_dir)
+
+
 def read_parsed_requests(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Read back a written parse: valid requests plus quarantined ones (valid false)."""
     good = spark.read.parquet(paths["requests"]).select(*PARSED_COLUMNS)
