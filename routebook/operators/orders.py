@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routebook.functions.text import trimmed
 from routebook.operators import field
 from routebook.operators.rules import first_failed, first_wins, materialize, with_requester
 from routebook.sources import requests as rq
@@ -41,15 +42,16 @@ def admit_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataF
     """
     req = rq.of_kind(parsed, "order_create")
     intervals = field.visit_intervals(parsed, t, events=events)
+    # (rep, user) pairs; staff ids are unique, so matching on both keys finds
+    # at most one row even when two staff rows share a rep profile.
     reps = t["staff"].filter(F.col("sales_id").isNotNull()).select(
-        F.col("sales_id").alias("v_sales_id"), F.col("id").alias("rep_user_id"))
-    visits = (intervals.select("visit_id", F.col("sales_id").alias("v_sales_id"), F.col("outlet_id").alias("v_outlet"),
-                               "open_ts", "open_id", "close_ts", "close_id")
-              .join(reps, "v_sales_id", "left"))
+        F.col("sales_id").alias("v_sales_id"), F.col("id").alias("user_id"), F.lit(True).alias("own_visit"))
+    visits = intervals.select("visit_id", F.col("sales_id").alias("v_sales_id"), F.col("outlet_id").alias("v_outlet"),
+                              "open_ts", "open_id", "close_ts", "close_id")
     head = req.select("request_id", "ts", "user_id", rq.integer("visit_id").alias("visit_id"),
-                      F.upper(F.btrim(rq.text("order_type"))).alias("order_type"),
+                      F.upper(trimmed(rq.text("order_type"))).alias("order_type"),
                       F.size("items").alias("n_items"))
-    head = head.join(visits, "visit_id", "left")
+    head = head.join(visits, "visit_id", "left").join(reps, ["v_sales_id", "user_id"], "left")
 
     lines = _order_lines(parsed)
     products = t["products"].select(F.col("id").alias("product_id"), F.col("is_active").alias("p_active"))
@@ -77,7 +79,7 @@ def admit_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataF
         ("invalid_order_type", ~F.col("order_type").isin("EC", "OC")),
         ("no_items", ~(F.col("n_items") >= 1)),
         ("visit_not_found", F.col("open_ts").isNull()),
-        ("not_your_visit", ~(F.col("rep_user_id") == F.col("user_id"))),
+        ("not_your_visit", ~F.coalesce(F.col("own_visit"), F.lit(False))),
         ("visit_not_active", ~(opened & not_closed)),
         ("invalid_line", F.col("bad.line_reason").isNotNull()),
         ("duplicate_product", F.coalesce(F.col("dup_ids"), F.lit(False))),
