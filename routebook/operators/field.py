@@ -419,3 +419,22 @@ def plan_call_adherence(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTI
             .select("sales_id", "plan_date", "sequence_no", "outlet_id",
                     F.col("first_checkin_at").isNotNull().alias("visited"), "first_checkin_at")
             .orderBy("sales_id", "plan_date", "sequence_no"))
+
+
+def unplanned_visits(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Visits (snapshot and opened in the log) on days that have accepted
+    plan calls, whose outlet was not among that rep's planned stops that day.
+
+    Only days covered by the request log's plans are considered; a rep with
+    no plan for a day has no unplanned visits that day.
+    """
+    calls = admit_plan_calls(parsed, t).filter("accepted").select(
+        "sales_id", "plan_date", "outlet_id").distinct()
+    planned_days = calls.select("sales_id", "plan_date").distinct()
+    visits = visit_intervals(parsed, t, cfg).select(
+        "visit_id", "sales_id", "outlet_id", F.to_date("open_ts").alias("plan_date"),
+        F.col("open_ts").alias("checkin_at"))
+    return (visits.join(planned_days, ["sales_id", "plan_date"])
+            .join(calls, ["sales_id", "plan_date", "outlet_id"], "left_anti")
+            .select("visit_id", "sales_id", F.col("plan_date").alias("visit_date"), "outlet_id", "checkin_at")
+            .orderBy("sales_id", "visit_date", "checkin_at", "visit_id"))

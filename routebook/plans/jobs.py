@@ -479,3 +479,9 @@ def plan_call_adherence(spark: SparkSession, source: str) -> DataFrame:
     """Accepted planned calls with whether (and when) the rep visited the outlet that day."""
     t = _snap(spark, source)
     return field.plan_call_adherence(_requests(t, "plan_call", *VISIT_KINDS), t)
+
+
+def unplanned_visits(spark: SparkSession, source: str) -> DataFrame:
+    """Visits on planned days whose outlet was not a planned stop of that rep that day."""
+    t = _snap(spark, source)
+    return field.unplanned_visits(_requests(t, "plan_call", *VISIT_KINDS), t)

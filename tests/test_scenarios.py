@@ -280,3 +280,19 @@ def test_plan_call_adherence_marks_visited_calls(spark):
     rows = field.plan_call_adherence(rq.parse_requests(t["field_requests"]), t).collect()
     assert [(r["outlet_id"], r["visited"], r["first_checkin_at"]) for r in rows] == [(1, True, at(0)),
                                                                                     (2, False, None)]
+
+
+def test_unplanned_visits_are_those_off_the_plan(spark):
+    staff = [staff_row(1, sales_id=500)]
+    outlets = [outlet_row(1, "-6.82", "107.14", reps=[500]), outlet_row(2, "-6.83", "107.15", reps=[500])]
+    day = "2026-01-05"
+    checkin = {"latitude": "-6.82", "longitude": "107.14", "photo_path": "visits/a.jpg"}
+    log = [request(101, "plan_call", 9, at(-3600), {"sales_id": 500, "date": day, "outlet_id": 1,
+                                                    "sequence_no": 1}, form=True),
+           request(102, "visit_checkin", 1, at(0), dict(checkin, outlet_id=1), form=True),
+           request(103, "visit_checkout", 1, at(400), {"latitude": "-6.82", "longitude": "107.14"}, form=True),
+           request(104, "visit_checkin", 1, at(500), dict(checkin, outlet_id=2, latitude="-6.83",
+                                                          longitude="107.15"), form=True)]
+    t = snapshot(spark, staff=staff, outlets=outlets, field_requests=log)
+    rows = field.unplanned_visits(rq.parse_requests(t["field_requests"]), t).collect()
+    assert [(r["visit_id"], r["outlet_id"]) for r in rows] == [(104, 2)]
