@@ -296,3 +296,26 @@ def test_unplanned_visits_are_those_off_the_plan(spark):
     t = snapshot(spark, staff=staff, outlets=outlets, field_requests=log)
     rows = field.unplanned_visits(rq.parse_requests(t["field_requests"]), t).collect()
     assert [(r["visit_id"], r["outlet_id"]) for r in rows] == [(104, 2)]
+
+
+def test_permissions_and_request_authorisation(spark):
+    from routebook.operators import access
+    staff = [staff_row(1, "OWNER"), staff_row(2, "SALES", sales_id=500), staff_row(3, "ADMIN", is_active=False)]
+    log = [request(101, "area_create", 2, at(1), {"code": "A1", "name": "Area one"}),
+           request(102, "area_create", 1, at(2), {"code": "A2", "name": "Area two"}),
+           request(103, "attendance_checkin", 1, at(3), {"latitude": 0, "longitude": 0}),
+           request(104, "visit_checkin", 2, at(4), {"outlet_id": 1}),
+           request(105, "payment", 3, at(5), {"invoice_id": 1}),
+           request(106, "payment", None, at(6), {"invoice_id": 1})]
+    t = snapshot(spark, staff=staff, field_requests=log)
+    perms = access.effective_permissions(t).collect()
+    owner = [p for p in perms if p["user_id"] == 1]
+    assert len(owner) == 18 and all(p["role"] == "OWNER" for p in owner)
+    assert {p["code"] for p in perms if p["user_id"] == 2} == {
+        "dashboard.view", "outlets.view", "visits.create", "visits.checkout", "orders.create", "orders.view",
+        "inventory.view", "finance.manage"}
+    assert not [p for p in perms if p["user_id"] == 3]
+    verdicts = {r["request_id"]: (r["authorized"], r["reason"])
+                for r in access.authorize_requests(rq.parse_requests(t["field_requests"]), t).collect()}
+    assert verdicts == {101: (False, "missing_permission"), 102: (True, None), 103: (False, "role_not_allowed"),
+                        104: (True, None), 105: (False, "user_not_active"), 106: (False, "anonymous")}
