@@ -319,3 +319,34 @@ def test_permissions_and_request_authorisation(spark):
                 for r in access.authorize_requests(rq.parse_requests(t["field_requests"]), t).collect()}
     assert verdicts == {101: (False, "missing_permission"), 102: (True, None), 103: (False, "role_not_allowed"),
                         104: (True, None), 105: (False, "user_not_active"), 106: (False, "anonymous")}
+
+
+def test_area_creation_deactivation_and_audit(spark):
+    import json
+    from routebook.operators import master
+    areas = [{"id": 1, "code": "ÁR-01", "name": "Made-up area", "is_active": True, "created_at": T0, "updated_at": T0}]
+    log = [request(101, "area_create", 1, at(1), {"code": " ar-01 ", "name": "Again"}),
+           request(102, "area_create", 1, at(2), {"code": " new-9", "name": " Nine "}),
+           request(103, "area_create", 1, at(3), {"code": "NEW-9 ", "name": "Nine again"}),
+           request(104, "area_create", 1, at(4), {"code": "X", "name": ""}),
+           request(105, "area_create", 1, at(5), '{"code": "trunc'),
+           request(106, "master_deactivate", 1, at(6), {"resource": "areas", "id": 1}),
+           request(107, "master_deactivate", 1, at(7), {"resource": "areas", "id": 1}),
+           request(108, "master_deactivate", 1, at(8), {"resource": "warehouses", "id": 1})]
+    t = snapshot(spark, staff=[staff_row(1, "ADMIN")], areas=areas, field_requests=log)
+    parsed = rq.parse_requests(t["field_requests"])
+    created = {r["request_id"]: (r["accepted"], r["reason"], r["code"], r["name"])
+               for r in master.ingest_areas(parsed, t).collect()}
+    assert created[101][:2] == (False, "code_exists")
+    assert created[102] == (True, None, "NEW-9", "Nine")
+    assert created[103][:2] == (False, "code_exists")
+    assert created[104][:2] == (False, "missing_code_or_name")
+    assert created[105][:2] == (False, "invalid_body")
+    assert verdicts(master.deactivate_master(parsed, t).select("request_id", "accepted", "reason")) == {
+        106: (True, None), 107: (False, "already_deactivated"), 108: (False, "invalid_resource")}
+    audit = {r["request_id"]: r for r in master.audit_entries(parsed, t).collect()}
+    assert set(audit) == {102, 106}
+    assert audit[102]["action"] == "CREATE" and audit[102]["old_data"] is None
+    prior = json.loads(audit[106]["old_data"])
+    assert prior["code"] == "ÁR-01" and prior["is_active"] is True and "updated_at" in prior
+    assert json.loads(audit[106]["new_data"]) == {"is_active": 0}
