@@ -350,3 +350,48 @@ def test_area_creation_deactivation_and_audit(spark):
     prior = json.loads(audit[106]["old_data"])
     assert prior["code"] == "ÁR-01" and prior["is_active"] is True and "updated_at" in prior
     assert json.loads(audit[106]["new_data"]) == {"is_active": 0}
+
+
+def test_deliveries_and_invoices_first_valid_request_wins(spark):
+    from routebook.operators import fulfilment_requests
+    committed = [{"id": 1, "stock_location_id": 2, "product_id": 7, "qty": Decimal("5"), "status": "COMMITTED",
+                  "created_at": T0, "updated_at": T0}]
+
+    def order(oid):
+        return {"id": oid, "order_number": f"ORD-{oid}", "visit_id": 1, "sales_id": 500, "outlet_id": 1,
+                "order_type": "EC", "status": "APPROVED", "subtotal": Decimal("5"), "discount_total": Decimal("0"),
+                "grand_total": Decimal("5"), "submitted_at": T0, "created_at": T0, "updated_at": T0,
+                "reservations": committed}
+
+    def item(oid, qty):
+        return {"id": oid, "order_id": oid, "product_id": 7, "qty": Decimal(qty), "unit_price": Decimal("1"),
+                "discount_percent": Decimal("0"), "discount_amount": Decimal("0"), "line_total": Decimal(qty),
+                "created_at": T0}
+
+    def delivery(did, oid, qty):
+        return {"id": did, "delivery_number": f"DLV-{did}", "order_id": oid, "sales_id": 500, "outlet_id": 1,
+                "status": "DELIVERED", "created_by": 1, "created_at": T0,
+                "lines": [{"id": did, "product_id": 7, "qty": Decimal(qty)}], "returns": []}
+
+    invoice = {"id": 9, "invoice_number": "INV-9", "delivery_id": 30, "outlet_id": 1, "sales_id": 500,
+               "status": "OPEN", "invoice_date": dt.date(2026, 1, 1), "grand_total": Decimal("5"),
+               "paid_total": Decimal("0"), "created_by": 1, "created_at": T0, "payments": []}
+    log = [request(101, "delivery", 1, at(1), {"order_id": 1, "recipient_name": "Made-up recipient"}),
+           request(102, "delivery", 1, at(2), {"order_id": 1}),
+           request(201, "invoice", 1, at(3), {"delivery_id": 10, "due_date": "2026-02-30"}),
+           request(202, "invoice", 1, at(4), {"delivery_id": 10, "due_date": "2026-02-28"}),
+           request(203, "invoice", 1, at(5), {"delivery_id": 10}),
+           request(204, "invoice", 1, at(6), {"delivery_id": 20}),
+           request(205, "invoice", 1, at(7), {"delivery_id": 30})]
+    t = snapshot(spark, staff=[staff_row(1, "ADMIN")], order_headers=[order(1), order(2), order(3)],
+                 order_items=[item(1, "5"), item(2, "5"), item(3, "5")],
+                 deliveries=[delivery(10, 2, "5"), delivery(20, 3, "4"), delivery(30, 3, "5")],
+                 invoices=[invoice], field_requests=log)
+    parsed = rq.parse_requests(t["field_requests"])
+    assert verdicts(fulfilment_requests.create_deliveries(parsed, t)) == {
+        101: (True, None), 102: (False, "already_delivered")}
+    out = {r["request_id"]: r for r in fulfilment_requests.create_invoices(parsed, t).collect()}
+    assert {k: (r["accepted"], r["reason"]) for k, r in out.items()} == {
+        201: (False, "invalid_due_date"), 202: (True, None), 203: (False, "already_invoiced"),
+        204: (False, "delivery_mismatch"), 205: (False, "already_invoiced")}
+    assert (out[202]["due_date"], out[202]["grand_total"]) == (dt.date(2026, 2, 28), Decimal("5.00"))
