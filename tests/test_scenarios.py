@@ -395,3 +395,43 @@ def test_deliveries_and_invoices_first_valid_request_wins(spark):
         201: (False, "invalid_due_date"), 202: (True, None), 203: (False, "already_invoiced"),
         204: (False, "delivery_mismatch"), 205: (False, "already_invoiced")}
     assert (out[202]["due_date"], out[202]["grand_total"]) == (dt.date(2026, 2, 28), Decimal("5.00"))
+
+
+def test_returns_draw_down_the_returnable_quantity(spark):
+    from routebook.operators import fulfilment_requests
+    dlv = {"id": 10, "delivery_number": "DLV-10", "order_id": 1, "sales_id": 500, "outlet_id": 1,
+           "status": "DELIVERED", "created_by": 1, "created_at": T0,
+           "lines": [{"id": 1, "product_id": 7, "qty": Decimal("10")}], "returns": []}
+    locs = [_location(1, "WAREHOUSE")]
+    log = [request(101, "return", 1, at(1), {"delivery_id": 10, "warehouse_location_id": 1,
+                                             "items": [{"product_id": 7, "qty": 4}]}),
+           request(102, "return", 1, at(2), {"delivery_id": 10, "warehouse_location_id": 1,
+                                             "items": [{"product_id": 7, "qty": 7}]}),
+           request(103, "return", 1, at(3), {"delivery_id": 10, "warehouse_location_id": 1,
+                                             "items": [{"product_id": 7, "qty": 6}]}),
+           request(104, "return", 1, at(4), {"delivery_id": 10, "warehouse_location_id": 1,
+                                             "items": [{"product_id": 8, "qty": 1}]})]
+    t = snapshot(spark, staff=[staff_row(1, "WAREHOUSE")], deliveries=[dlv], stock_locations=locs,
+                 field_requests=log)
+    assert verdicts(fulfilment_requests.post_returns(rq.parse_requests(t["field_requests"]), t)) == {
+        101: (True, None), 102: (False, "exceeds_returnable"), 103: (True, None), 104: (False, "exceeds_returnable")}
+
+
+def test_manual_movements_follow_earlier_acceptances(spark):
+    products = [{"id": 7, "sku": "SKU-7", "name": "Made-up product", "unit": "PCS", "sell_price": Decimal("1"),
+                 "cost_price": Decimal("1"), "is_active": True, "created_at": T0, "updated_at": T0}]
+    moves = [_movement(1, 7, 1, "5")]
+    log = [request(101, "stock_movement", 1, at(1), {"movement_type": "TRANSFER", "product_id": 7,
+                                                     "from_location_id": 2, "to_location_id": 3, "qty": 1}),
+           request(102, "stock_movement", 1, at(2), {"movement_type": "transfer", "product_id": 7,
+                                                     "from_location_id": 1, "to_location_id": 2, "qty": 5}),
+           request(103, "stock_movement", 1, at(3), {"movement_type": "TRANSFER", "product_id": 7,
+                                                     "from_location_id": 2, "to_location_id": 3, "qty": 1}),
+           request(104, "stock_movement", 1, at(4), {"movement_type": "SALE", "product_id": 7,
+                                                     "from_location_id": 2, "qty": 1}),
+           request(105, "stock_movement", 1, at(5), {"movement_type": "LOADING", "product_id": 7,
+                                                     "from_location_id": 2, "to_location_id": 2, "qty": 1})]
+    t = snapshot(spark, products=products, stock_movements=moves, field_requests=log)
+    assert verdicts(stock_requests.post_stock_movements(rq.parse_requests(t["field_requests"]), t)) == {
+        101: (False, "insufficient_stock"), 102: (True, None), 103: (True, None), 104: (False, "invalid_type"),
+        105: (False, "invalid_locations")}
