@@ -435,3 +435,32 @@ def test_manual_movements_follow_earlier_acceptances(spark):
     assert verdicts(stock_requests.post_stock_movements(rq.parse_requests(t["field_requests"]), t)) == {
         101: (False, "insufficient_stock"), 102: (True, None), 103: (True, None), 104: (False, "invalid_type"),
         105: (False, "invalid_locations")}
+
+
+def test_orders_created_in_the_log_can_be_approved_only_afterwards(spark):
+    staff = [staff_row(1, sales_id=500), staff_row(2, "SUPERVISOR")]
+    visit = {"id": 9, "sales_id": 500, "outlet_id": 1, "visit_date": dt.date(2026, 1, 5), "status": "ACTIVE",
+             "checkin_at": T0, "checkin_latitude": Decimal("0"), "checkin_longitude": Decimal("0"),
+             "distance_meters": Decimal("0"), "checkin_photo_path": "p.jpg", "mock_location_detected": False,
+             "created_at": T0, "updated_at": T0}
+    product = {"id": 7, "sku": "SKU-7", "name": "Made-up product", "unit": "PCS", "sell_price": Decimal("3"),
+               "cost_price": Decimal("1"), "is_active": True, "created_at": T0, "updated_at": T0}
+    snapshot_order = {"id": 50, "order_number": "ORD-50", "visit_id": 9, "sales_id": 500, "outlet_id": 1,
+                      "order_type": "EC", "status": "REJECTED", "submitted_at": T0, "created_at": T0,
+                      "updated_at": T0, "reservations": []}
+    log = [request(100, "order_approve", 2, at(5), {"order_id": 101}),
+           request(101, "order_create", 1, at(10), {"visit_id": 9, "order_type": "EC",
+                                                    "items": [{"product_id": 7, "qty": 2}]}),
+           request(102, "order_approve", 2, at(20), {"order_id": 101}),
+           request(103, "order_approve", 2, at(30), {"order_id": 101}),
+           request(104, "order_approve", 2, at(40), {"order_id": 50})]
+    t = snapshot(spark, staff=staff, visits=[visit], products=[product], order_headers=[snapshot_order],
+                 field_requests=log)
+    parsed = rq.parse_requests(t["field_requests"])
+    taken = orders.take_orders(parsed, t)
+    assert [(r["order_id"], r["grand_total"]) for r in taken.collect()] == [(101, Decimal("6.00"))]
+    out = {r["request_id"]: r for r in orders.approve_orders(parsed, t, taken).collect()}
+    assert {k: (r["accepted"], r["reason"]) for k, r in out.items()} == {
+        100: (False, "order_not_found"), 102: (True, None), 103: (False, "already_approved"),
+        104: (False, "not_submitted")}
+    assert (out[102]["approved_by"], out[102]["approved_at"]) == (2, at(20))
