@@ -464,3 +464,27 @@ def test_orders_created_in_the_log_can_be_approved_only_afterwards(spark):
         100: (False, "order_not_found"), 102: (True, None), 103: (False, "already_approved"),
         104: (False, "not_submitted")}
     assert (out[102]["approved_by"], out[102]["approved_at"]) == (2, at(20))
+
+
+def test_settlement_decisions(spark):
+    log = [request(101, "settlement", 1, at(10), {"sales_id": 500, "settlement_date": "2026-01-05",
+                                                  "submitted_cash": 0}),
+           request(102, "settlement", 1, at(11), {"sales_id": 500, "settlement_date": "2026-01-06",
+                                                  "submitted_cash": "12abc"}),
+           request(103, "settlement", 1, at(12), {"sales_id": 500, "settlement_date": "2026-01-07",
+                                                  "submitted_cash": 1}),
+           request(200, "settlement_decision", 2, at(5), {"settlement_id": 101, "approve": True}),
+           request(201, "settlement_decision", 2, at(20), {"settlement_id": 101, "approve": "Yes"}),
+           request(202, "settlement_decision", 2, at(21), {"settlement_id": 101, "approve": True}),
+           request(203, "settlement_decision", 2, at(22), {"settlement_id": 102, "approve": True}),
+           request(204, "settlement_decision", 2, at(23), {"settlement_id": 103})]
+    t = snapshot(spark, staff=[staff_row(1, sales_id=500), staff_row(2, "SUPERVISOR")], field_requests=log)
+    parsed = rq.parse_requests(t["field_requests"])
+    settled = payments.settle_cash(parsed, t)
+    assert verdicts(settled.select("request_id", "accepted", "reason")) == {
+        101: (True, None), 102: (False, "invalid_cash"), 103: (True, None)}
+    out = {r["request_id"]: r for r in payments.decide_settlements(parsed, t, settled).collect()}
+    assert {k: (r["accepted"], r["reason"], r["status"]) for k, r in out.items()} == {
+        200: (False, "settlement_not_found", None), 201: (True, None, "APPROVED"),
+        202: (False, "already_decided", None), 203: (False, "settlement_not_found", None),
+        204: (True, None, "REJECTED")}
