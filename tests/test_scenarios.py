@@ -488,3 +488,21 @@ def test_settlement_decisions(spark):
         200: (False, "settlement_not_found", None), 201: (True, None, "APPROVED"),
         202: (False, "already_decided", None), 203: (False, "settlement_not_found", None),
         204: (True, None, "REJECTED")}
+
+
+def test_attendance_checkout_needs_an_earlier_checkin_the_same_day(spark):
+    day = dt.datetime(2026, 1, 6)
+    coords = {"latitude": "-6.8", "longitude": "107.1"}
+    log = [request(100, "attendance_checkout", 1, day.replace(hour=7), coords, form=True),
+           request(101, "attendance_checkin", 1, day.replace(hour=8), coords, form=True),
+           request(102, "attendance_checkout", 1, day.replace(hour=17), coords, form=True),
+           request(103, "attendance_checkout", 1, day.replace(hour=18), coords, form=True)]
+    t = snapshot(spark, staff=[staff_row(1, sales_id=500)], field_requests=log)
+    parsed = rq.parse_requests(t["field_requests"])
+    out = {r["request_id"]: r for r in field.attendance_checkout(parsed, t).collect()}
+    assert {k: (r["accepted"], r["reason"]) for k, r in out.items()} == {
+        100: (False, "no_checkin"), 102: (True, None), 103: (False, "already_checked_out")}
+    assert out[102]["checkout_at"] == day.replace(hour=17)
+    board = field.attendance_status(parsed, t, dt.date(2026, 1, 6)).collect()
+    assert [(r["sales_id"], r["status"], r["checkin_at"], r["checkout_at"]) for r in board] == [
+        (500, "PRESENT", day.replace(hour=8), day.replace(hour=17))]
