@@ -506,3 +506,20 @@ def test_attendance_checkout_needs_an_earlier_checkin_the_same_day(spark):
     board = field.attendance_status(parsed, t, dt.date(2026, 1, 6)).collect()
     assert [(r["sales_id"], r["status"], r["checkin_at"], r["checkout_at"]) for r in board] == [
         (500, "PRESENT", day.replace(hour=8), day.replace(hour=17))]
+
+
+def test_rep_creation_uses_each_user_and_code_once(spark):
+    from routebook.operators import master
+    staff = [staff_row(1, "ADMIN"), staff_row(10, "SALES"), staff_row(11, "SALES"), staff_row(12, "SALES", sales_id=7)]
+    log = [request(101, "rep_create", 1, at(1), {"rep_user_id": 10, "employee_code": " emp-a ", "name": "Rep A"}),
+           request(102, "rep_create", 1, at(2), {"rep_user_id": 10, "employee_code": "EMP-B", "name": "Rep A2"}),
+           request(103, "rep_create", 1, at(3), {"rep_user_id": 11, "employee_code": "EMP-A", "name": "Rep B"}),
+           request(104, "rep_create", 1, at(4), {"rep_user_id": 11, "employee_code": "EMP-C", "name": "Rep B"}),
+           request(105, "rep_create", 1, at(5), {"rep_user_id": 12, "employee_code": "EMP-D", "name": "Rep C"}),
+           request(106, "rep_create", 1, at(6), {"rep_user_id": 99, "employee_code": "EMP-E", "name": "Nobody"})]
+    t = snapshot(spark, staff=staff, field_requests=log)
+    out = master.ingest_reps(rq.parse_requests(t["field_requests"]), t)
+    assert verdicts(out.select("request_id", "accepted", "reason")) == {
+        101: (True, None), 102: (False, "user_has_rep"), 103: (False, "code_exists"), 104: (True, None),
+        105: (False, "user_has_rep"), 106: (False, "unknown_user")}
+    assert out.filter("request_id = 101").first()["employee_code"] == "emp-a"
