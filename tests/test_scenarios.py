@@ -523,3 +523,26 @@ def test_rep_creation_uses_each_user_and_code_once(spark):
         101: (True, None), 102: (False, "user_has_rep"), 103: (False, "code_exists"), 104: (True, None),
         105: (False, "user_has_rep"), 106: (False, "unknown_user")}
     assert out.filter("request_id = 101").first()["employee_code"] == "emp-a"
+
+
+def test_orders_are_dated_by_visit_in_kpis_and_by_submission_in_reports(spark):
+    from routebook.operators import reports
+    visit = {"id": 9, "sales_id": 500, "outlet_id": 1, "visit_date": dt.date(2025, 1, 31), "status": "COMPLETED",
+             "checkin_at": dt.datetime(2025, 1, 31, 20), "checkin_latitude": Decimal("0"),
+             "checkin_longitude": Decimal("0"), "distance_meters": Decimal("0"), "checkin_photo_path": "p.jpg",
+             "mock_location_detected": False, "created_at": T0, "updated_at": T0}
+    order = {"id": 50, "order_number": "ORD-50", "visit_id": 9, "sales_id": 500, "outlet_id": 1, "order_type": "EC",
+             "status": "SUBMITTED", "subtotal": Decimal("100"), "discount_total": Decimal("0"),
+             "grand_total": Decimal("100"), "submitted_at": dt.datetime(2025, 2, 1, 8), "created_at": T0,
+             "updated_at": T0, "reservations": []}
+    staff = [staff_row(1, sales_id=500, area_ids=[1, 2])]
+    areas = [{"id": a, "code": f"AR-{a}", "name": f"Area {a}", "is_active": True, "created_at": T0,
+              "updated_at": T0} for a in (1, 2)]
+    t = snapshot(spark, staff=staff, visits=[visit], order_headers=[order], areas=areas)
+    jan, feb = Period.month(2025, 1), Period.month(2025, 2)
+    assert kpis.kpi_orders(t, jan).first()["order_value"] == Decimal("100.00")
+    assert kpis.kpi_orders(t, feb).first()["order_value"] == Decimal("0.00")
+    assert reports.report_by_salesman(t, jan).first()["order_value"] == Decimal("0.00")
+    assert reports.report_by_salesman(t, feb).first()["order_value"] == Decimal("100.00")
+    by_area = {r["id"]: r["order_value"] for r in reports.report_by_area(t, feb).collect()}
+    assert by_area == {1: Decimal("100.00"), 2: Decimal("100.00")}
