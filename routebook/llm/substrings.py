@@ -31,7 +31,7 @@ LENGTH = 50
 GRAM = 20
 BUCKET_BYTES = 6 << 20
 PIECE_BYTES = 1 << 20
-HELD = 1_500_000
+HELD = 800_000
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = ~np.uint64(0xFFFF)
@@ -56,7 +56,7 @@ def string_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def neighbourhoods(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sampled places of texts that lie end to end: (hash of the sample, hash of all strings around it, first string, number of strings)."""
     gram, whole = string_hashes(data)
-    places = np.uint64(PIECE_BYTES * 16 - 1)
+    places = np.uint64((1 << max(24, len(data).bit_length())) - 1)
     low = (gram & ~places) | np.arange(len(gram), dtype=np.uint64)
     width = LENGTH - GRAM + 1
     n = 1
@@ -80,6 +80,11 @@ def neighbourhoods(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     return gram[low[first].astype(np.int64)], _join(whole[first], whole[first + sizes - 1] + sizes.astype(np.uint64)), first, sizes
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers starts[0], starts[0] + 1, ... of every run, one run after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Columns with equal bytes of all values side by side, which compresses well."""
     planes = [c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
@@ -91,28 +96,43 @@ def _unpack(data: bytes, columns: int) -> list[np.ndarray]:
     return [np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes]
 
 
-def _sorted(begin: np.ndarray, around: np.ndarray, doc: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Suffixes in order, and for each the smallest document with the same neighbourhood."""
-    order = np.lexsort((doc, around, begin))
-    begin, around, doc, span = begin[order], around[order], doc[order], span[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (begin[1:] != begin[:-1]) | (around[1:] != around[:-1])
-    return begin, around, doc, span, doc[new][np.cumsum(new) - 1], new
+def _first_documents(begin: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort suffixes by how they begin and resolve ties.
+
+    Returns the order; for each place in it the smallest document with the same
+    neighbourhood; and whether other neighbourhoods begin alike.
+    """
+    order = np.argsort(begin)
+    ahead = begin[order]
+    same = ahead[1:] == ahead[:-1]
+    tied = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    first, mixed = doc[order], np.zeros(len(order), bool)
+    if len(tied):
+        own = order[tied]
+        own = own[np.lexsort((doc[own], around[own], begin[own]))]
+        order[tied] = own
+        opens = np.append(True, begin[own[1:]] != begin[own[:-1]])
+        new = opens | np.append(True, around[own[1:]] != around[own[:-1]])
+        first[tied] = doc[own][new][np.cumsum(new) - 1]
+        mixed[tied] = (np.add.reduceat(new.astype(np.int64), np.flatnonzero(opens)) > 1)[np.cumsum(opens) - 1]
+    return order, first, mixed
 
 
 def _dealt(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pd.DataFrame]:
-    """Rows for a task's suffixes: one packed row for each bucket, and one for each that an earlier document of the task settles."""
+    """Rows for a task's suffixes: one packed row for each bucket, and one for each run that an earlier document of the task settles."""
     begin, around, doc, span = (np.concatenate(x) for x in zip(*parts))
-    begin, around, doc, span, first, _ = _sorted(begin & _HIGH, around & _HIGH, doc, span)
-    later = doc > first
-    starts, sizes = span[later] >> 32, span[later] & 0xFFFFFFFF
-    order = np.lexsort((starts, doc[later]))
-    owner, starts, sizes = doc[later][order], starts[order], sizes[order]
+    begin, around = begin & _HIGH, around & _HIGH
+    order, first, _ = _first_documents(begin, around, doc)
+    later = doc[order] > first
+    settled = order[later]
+    owner, starts, sizes = doc[settled], span[settled] >> 32, span[settled] & 0xFFFFFFFF
     if len(owner):
-        new = np.ones(len(owner), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + sizes[:-1])
+        line = np.lexsort((starts, owner))
+        owner, starts, sizes = owner[line], starts[line], sizes[line]
+        new = np.append(True, (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + sizes[:-1]))
         yield pd.DataFrame({"bucket": -1, "doc_id": owner[new], "span": starts[new] << 32 | np.add.reduceat(sizes, np.flatnonzero(new)), "data": None})
-    begin, around, doc, span = begin[~later], around[~later], doc[~later], span[~later]
+    order = order[~later]
+    begin, around, doc, span = begin[order], around[order], doc[order], span[order]
     home = ((begin >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(home, prepend=-1))
     rows = [(int(home[a]), _pack(begin[a:b], around[a:b], doc[a:b], span[a:b])) for a, b in zip(edges, np.append(edges[1:], len(home)))]
@@ -125,15 +145,12 @@ FOUND = "doc_id long, span long, unsettled boolean"
 
 def _settle(bucket: pd.DataFrame) -> pd.DataFrame:
     """Sort one bucket: spans that an earlier document has, and those that begin like others but in another neighbourhood."""
-    parts = [_unpack(data, 4) for data in bucket["data"]]
-    begin, around, doc, span = (np.concatenate(x) for x in zip(*parts))
-    begin, _, doc, span, first, new = _sorted(begin, around, doc.view(np.int64), span.view(np.int64))
-    alike = np.ones(len(begin), bool)
-    alike[1:] = begin[1:] != begin[:-1]
-    kinds = np.add.reduceat(new.astype(np.int64), np.flatnonzero(alike))[np.cumsum(alike) - 1]
-    later, open_ = doc > first, (doc == first) & (kinds > 1)
-    some = later | open_
-    return pd.DataFrame({"doc_id": doc[some], "span": span[some], "unsettled": open_[some]})
+    begin, around, doc, span = (np.concatenate(x) for x in zip(*[_unpack(data, 4) for data in bucket["data"]]))
+    doc, span = doc.view(np.int64), span.view(np.int64)
+    order, first, mixed = _first_documents(begin, around, doc)
+    later = doc[order] > first
+    some = later | mixed
+    return pd.DataFrame({"doc_id": doc[order[some]], "span": span[order[some]], "unsettled": ~later[some]})
 
 
 def _shared(dealt: DataFrame) -> DataFrame:
@@ -144,12 +161,13 @@ def _shared(dealt: DataFrame) -> DataFrame:
 
 def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows with about PIECE_BYTES of text, their bytes end to end, and where each text ends."""
+    unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        texts = [zstandard.ZstdDecompressor().decompress(t) if isinstance(t, bytes) else (t or "").encode() for t in batch["text"]]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-        for _, rows in pd.Series(range(len(texts))).groupby(np.cumsum(sizes) // PIECE_BYTES):
-            a, b = rows.iloc[0], rows.iloc[-1] + 1
-            yield batch.iloc[a:b], np.frombuffer(b"".join(texts[a:b]), np.uint8), np.cumsum(sizes[a:b])
+        # Packed texts hold about three times their length.
+        sizes = batch["text"].map(lambda t: 3 * len(t) if isinstance(t, bytes) else len(t or ""))
+        for _, rows in batch.groupby(sizes.cumsum() // PIECE_BYTES, sort=False):
+            texts = [unpack.decompress(t) if isinstance(t, bytes) else (t or "").encode() for t in rows["text"]]
+            yield rows, np.frombuffer(b"".join(texts), np.uint8), np.cumsum(list(map(len, texts)))
 
 
 @F.pandas_udf(BinaryType())
@@ -182,15 +200,19 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
         for rows, data, ends in _pieces(batches):
             if len(data) < LENGTH:
                 continue
-            _, whole = string_hashes(data)
-            for doc, spans, shift in zip(rows["doc_id"], rows["spans"], np.concatenate([[0], ends])):
-                spans = np.asarray(spans, np.int64)
-                starts, sizes = spans >> 32, spans & 0xFFFFFFFF
-                at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                value = whole[at + shift]
-                # The whole hash decides: its high part deals and sorts, its low part follows as the neighbourhood.
-                parts.append((value, value << np.uint64(16), np.full(len(at), doc, np.int64), at << 32 | 1))
-                held += len(at)
+            lists = [np.asarray(x, np.int64) for x in rows["spans"]]
+            counts = np.fromiter(map(len, lists), np.int64, len(lists))
+            spans = np.concatenate(lists)
+            starts, sizes = spans >> 32, spans & 0xFFFFFFFF
+            # Only the bytes of these spans are looked at, each span on its own.
+            regions = sizes + LENGTH - 1
+            shift = np.repeat(np.concatenate([[0], ends[:-1]]), counts)
+            _, whole = string_hashes(data[_runs(starts + shift, regions)])
+            value = whole[_runs(np.cumsum(regions) - regions, sizes)]
+            at, owner = _runs(starts, sizes), np.repeat(np.repeat(rows["doc_id"].to_numpy(np.int64), counts), sizes)
+            # The whole hash decides: its high part deals and sorts, its low part follows as the neighbourhood.
+            parts.append((value, value << np.uint64(16), owner, at << 32 | 1))
+            held += len(at)
             if held > HELD:
                 yield from _dealt(parts, buckets)
                 parts, held = [], 0
