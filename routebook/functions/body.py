@@ -64,6 +64,9 @@ def decode_json(body: str) -> tuple | None:
     """Decode a JSON object body, or None when it is not one."""
     try:
         obj = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+        if "\\u" in body:
+            # An escape for half a character gives text that cannot be stored.
+            json.dumps(obj, ensure_ascii=False).encode("utf-8")
     except (ValueError, RecursionError):
         return None
     if not isinstance(obj, dict):

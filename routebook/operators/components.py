@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from routebook.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Connected components of a bipartite edge list.
@@ -33,7 +31,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).filter(
         F.col("l").isNotNull() & F.col("r").isNotNull()).distinct().checkpoint(eager=True)
     labels = e.select("l").distinct().withColumn("g", F.col("l")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("g").alias("g"))
         pushed = e.join(right_labels, "r").groupBy("l").agg(F.min("g").alias("g_new"))
         stepped = labels.join(pushed, "l", "left").select(
@@ -48,8 +46,6 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
         labels = nxt.select("l", "g")
         if nxt.filter("moved").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {MAX_ROUNDS} rounds")
     right_groups = e.join(labels, "l").groupBy("r").agg(F.min("g").alias("group_id"))
     return (labels.select(F.col("l").alias(left), F.col("g").alias("group_id")),
             right_groups.select(F.col("r").alias(right), "group_id"))

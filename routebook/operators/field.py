@@ -226,35 +226,36 @@ def _whole_seconds(ts: Column) -> Column:
 
 
 def _session_fold(minimum_seconds: int):
-    """Ordered pass over one rep's events: snapshot open visit, check-ins, checkouts."""
+    """Ordered pass over one rep's events: snapshot open visits, check-ins, checkouts.
+
+    A rep may start with several open visits. A checkout is for the newest, and
+    a new check-in needs all of them closed.
+    """
 
     def step(rows):
-        open_visit = None  # (visit_id, checkin second)
+        opened = {}  # visit_id -> check-in second
         for row in rows:
             if row.kind == "open":
-                open_visit = (row.request_id, row.sec)
+                opened[row.request_id] = row.sec
                 continue
+            newest = max(opened, default=None)
+            elapsed = None if newest is None else int(row.sec - opened[newest])
             if not row.ok:
-                if row.kind == "checkout" and open_visit is not None:
-                    elapsed = int(row.sec - open_visit[1])
-                    yield (row.request_id, row.kind, False, row.reason, open_visit[0], elapsed, None)
-                else:
-                    yield (row.request_id, row.kind, False, row.reason, None, None, None)
+                visit = newest if row.kind == "checkout" else None
+                yield (row.request_id, row.kind, False, row.reason, visit, elapsed if visit is not None else None, None)
             elif row.kind == "checkin":
-                if open_visit is None:
-                    open_visit = (row.request_id, row.sec)
+                if newest is None:
+                    opened[row.request_id] = row.sec
                     yield (row.request_id, row.kind, True, None, row.request_id, None, None)
                 else:
-                    yield (row.request_id, row.kind, False, "visit_already_open", open_visit[0], None, None)
-            elif open_visit is None:
+                    yield (row.request_id, row.kind, False, "visit_already_open", newest, None, None)
+            elif newest is None:
                 yield (row.request_id, row.kind, False, "no_open_visit", None, None, None)
+            elif elapsed >= minimum_seconds:
+                del opened[newest]
+                yield (row.request_id, row.kind, True, None, newest, elapsed, newest)
             else:
-                elapsed = int(row.sec - open_visit[1])
-                if elapsed >= minimum_seconds:
-                    yield (row.request_id, row.kind, True, None, open_visit[0], elapsed, open_visit[0])
-                    open_visit = None
-                else:
-                    yield (row.request_id, row.kind, False, "visit_too_short", open_visit[0], elapsed, None)
+                yield (row.request_id, row.kind, False, "visit_too_short", newest, elapsed, None)
 
     return step
 
@@ -266,7 +267,7 @@ SESSION_EVENT_SCHEMA = ("request_id long, kind string, accepted boolean, reason
 def session_events(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per check-in and checkout request: the visit-session verdict.
 
-    Runs one ordered fold per rep over the rep's snapshot open visit (if
+    Runs one ordered fold per rep over the rep's snapshot open visits (if
     any), its valid check-ins and its checkouts. Columns: request_id, kind,
     sales_id, ts, accepted, reason, visit_id, duration (whole seconds since
     the visit's check-in) and closes (the visit a checkout completed).

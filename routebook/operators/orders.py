@@ -54,9 +54,12 @@ def admit_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataF
     head = head.join(visits, "visit_id", "left").join(reps, ["v_sales_id", "user_id"], "left")
 
     lines = _order_lines(parsed)
-    products = t["products"].select(F.col("id").alias("product_id"), F.col("is_active").alias("p_active"))
+    products = t["products"].select(F.col("id").alias("product_id"), F.col("is_active").alias("p_active"), "sell_price")
+    # A quantity must fit its column, and so must the line's value.
+    qty = F.round("qty_raw", 3).try_cast("decimal(12,3)")
+    storable = qty.isNotNull() & (F.col("sell_price").isNull() | F.round(qty * F.col("sell_price"), 2).try_cast(MONEY).isNotNull())
     line_reason = first_failed([
-        ("invalid_qty", ~(F.col("qty_raw") > 0)),
+        ("invalid_qty", ~((F.col("qty_raw") > 0) & storable)),
         ("invalid_discount", ~F.col("disc_raw").between(0, 100)),
         ("product_not_active", ~F.coalesce(F.col("p_active"), F.lit(False))),
     ])
@@ -103,9 +106,9 @@ def price_order_lines(parsed: DataFrame, t, admitted: DataFrame | None = None) -
     ok = admitted.filter("accepted").select(F.col("request_id"))
     prices = t["products"].select(F.col("id").alias("product_id"), F.col("sell_price").alias("unit_price"))
     lines = _order_lines(parsed).join(ok, "request_id").join(prices, "product_id")
-    qty = F.round(F.col("qty_raw"), 3).cast("decimal(12,3)")
-    pct = F.round(F.col("disc_raw"), 3).cast("decimal(7,3)")
-    gross = F.round(qty * F.col("unit_price"), 2).cast(MONEY)
+    qty = F.round(F.col("qty_raw"), 3).try_cast("decimal(12,3)")
+    pct = F.round(F.col("disc_raw"), 3).try_cast("decimal(7,3)")
+    gross = F.round(qty * F.col("unit_price"), 2).try_cast(MONEY)
     discount = F.round(gross * pct / F.lit(100), 2).cast(MONEY)
     return lines.select(F.col("request_id").alias("order_id"), F.col("line_no").cast("int").alias("line_no"),
                         "product_id", qty.alias("qty"), "unit_price", pct.alias("discount_percent"),
@@ -124,8 +127,8 @@ def take_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataFr
                                                "outlet_id", "order_type", F.col("ts").alias("submitted_at"),
                                                F.col("n_items").cast("int").alias("line_count"))
     out = heads.join(totals, "order_id", "left")
-    sub = F.coalesce(F.col("subtotal"), F.lit(0)).cast(MONEY)
-    disc = F.coalesce(F.col("discount_total"), F.lit(0)).cast(MONEY)
+    sub = F.coalesce(F.col("subtotal"), F.lit(0)).try_cast(MONEY)
+    disc = F.coalesce(F.col("discount_total"), F.lit(0)).try_cast(MONEY)
     return out.select("order_id", "visit_id", "sales_id", "outlet_id", "order_type",
                       F.lit("SUBMITTED").alias("status"), "submitted_at", "line_count",
                       sub.alias("subtotal"), disc.alias("discount_total"), (sub - disc).cast(MONEY).alias("grand_total"))

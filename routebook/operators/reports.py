@@ -196,119 +196,57 @@ def report_by_sku(t, period: Period) -> DataFrame:
             .orderBy(F.desc("sales_value"), F.asc("name"), F.asc("id")))
 
 
-# Reference SQL (DuckDB) for the reports, written independently of the plans
-# above as correlated subqueries per measure. {date_from}/{date_to} are ISO dates.
-SALESMAN_REPORT_SQL = """
-SELECT s.sales_id AS id, s.employee_code, s.rep_name AS name,
-  (SELECT count(*) FROM visits v WHERE v.sales_id = s.sales_id
-     AND v.visit_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS visits,
-  (SELECT count(*) FROM visits v WHERE v.sales_id = s.sales_id AND v.status = 'COMPLETED'
-     AND v.visit_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS completed_visits,
-  (SELECT count(*) FROM order_headers o WHERE o.sales_id = s.sales_id AND o.status <> 'CANCELLED'
-     AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS orders,
-  (SELECT coalesce(sum(o.grand_total), 0) FROM order_headers o WHERE o.sales_id = s.sales_id
-     AND o.status <> 'CANCELLED'
-     AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS order_value,
-  (SELECT coalesce(sum(i.grand_total), 0) FROM invoices i WHERE i.sales_id = s.sales_id
-     AND i.status <> 'VOID' AND i.invoice_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS invoice_value,
-  (SELECT coalesce(sum(i.paid_total), 0) FROM invoices i WHERE i.sales_id = s.sales_id
-     AND i.status <> 'VOID' AND i.invoice_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS collected_value
-FROM staff s
-WHERE s.sales_id IS NOT NULL AND s.rep_active
-ORDER BY order_value DESC, name, id
+# DuckDB SQL for the tests. One list of dated facts serves every report that counts
+# visits, live orders and live invoices; {date_from}/{date_to} are ISO dates.
+_FACTS = """
+WITH fact AS (
+  SELECT visit_date AS day, sales_id, outlet_id, 'visit' AS kind, status = 'COMPLETED' AS done,
+         NULL::DECIMAL(15,2) AS amount, NULL::DECIMAL(15,2) AS paid FROM visits
+  UNION ALL SELECT submitted_at::DATE, sales_id, outlet_id, 'order', NULL, grand_total, NULL
+    FROM order_headers WHERE status != 'CANCELLED'
+  UNION ALL SELECT invoice_date, sales_id, outlet_id, 'invoice', NULL, grand_total, paid_total
+    FROM invoices WHERE status != 'VOID'
+), dated AS (FROM fact WHERE day >= '{date_from}' AND day <= '{date_to}')
+"""
+_VISITS = "count(*) FILTER (kind = 'visit')::BIGINT"
+_ORDERS = "count(*) FILTER (kind = 'order')::BIGINT, coalesce(sum(amount) FILTER (kind = 'order'), 0)::DECIMAL(25,2)"
+_REP = f"""{_VISITS}, count(*) FILTER (kind = 'visit' AND done)::BIGINT, {_ORDERS},
+  coalesce(sum(amount) FILTER (kind = 'invoice'), 0)::DECIMAL(25,2), coalesce(sum(paid), 0)::DECIMAL(25,2)"""
+
+SALESMAN_REPORT_SQL = _FACTS + f"""
+SELECT r.sales_id, r.employee_code, r.rep_name, {_REP}
+FROM staff r LEFT JOIN dated USING (sales_id) WHERE r.rep_active AND r.sales_id IS NOT NULL
+GROUP BY r.id, r.sales_id, r.employee_code, r.rep_name
 """
 
-AREA_REPORT_SQL = """
-WITH rep_area AS (
-  SELECT DISTINCT s.sales_id, a.area_id
-  FROM staff s, unnest(s.area_ids) AS a(area_id)
-  WHERE s.sales_id IS NOT NULL AND a.area_id IS NOT NULL
-)
-SELECT ar.id, ar.code, ar.name,
-  (SELECT count(*) FROM visits v JOIN rep_area ra ON ra.sales_id = v.sales_id
-     WHERE ra.area_id = ar.id
-       AND v.visit_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS visits,
-  (SELECT count(*) FROM order_headers o JOIN rep_area ra ON ra.sales_id = o.sales_id
-     WHERE ra.area_id = ar.id AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS orders,
-  (SELECT coalesce(sum(o.grand_total), 0) FROM order_headers o JOIN rep_area ra ON ra.sales_id = o.sales_id
-     WHERE ra.area_id = ar.id AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS order_value
-FROM areas ar
-WHERE ar.is_active
-ORDER BY order_value DESC, name, id
+AREA_REPORT_SQL = _FACTS + f""", member AS (SELECT DISTINCT unnest(area_ids) AS area, sales_id FROM staff WHERE sales_id IS NOT NULL)
+SELECT z.id, z.code, z.name, {_VISITS}, {_ORDERS}
+FROM areas z LEFT JOIN member ON area = z.id LEFT JOIN dated USING (sales_id) WHERE z.is_active
+GROUP BY z.id, z.code, z.name
 """
 
-CHANNEL_REPORT_SQL = """
-WITH labelled AS (
-  SELECT id, is_active, coalesce(channel, 'UNKNOWN') AS label,
-         lower(strip_accents(rtrim(coalesce(channel, 'UNKNOWN'), ' '))) AS label_key
-  FROM outlets
-), grp AS (
-  SELECT label_key, min(label) FILTER (WHERE is_active) AS channel
-  FROM labelled GROUP BY label_key
-)
-SELECT g.channel,
-  (SELECT count(*) FROM visits v JOIN labelled l ON l.id = v.outlet_id
-     WHERE l.label_key = g.label_key
-       AND v.visit_date BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS visits,
-  (SELECT count(*) FROM order_headers o JOIN labelled l ON l.id = o.outlet_id
-     WHERE l.label_key = g.label_key AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT AS orders,
-  (SELECT coalesce(sum(o.grand_total), 0) FROM order_headers o JOIN labelled l ON l.id = o.outlet_id
-     WHERE l.label_key = g.label_key AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS order_value
-FROM grp g
-WHERE g.channel IS NOT NULL
-ORDER BY order_value DESC, channel
+CHANNEL_REPORT_SQL = _FACTS + f""", shop AS (
+  SELECT id AS outlet_id, ifnull(channel, 'UNKNOWN') AS label, is_active, lower(strip_accents(rtrim(label))) AS same FROM outlets
+), name AS (SELECT same, min(label) AS label FROM shop WHERE is_active GROUP BY same)
+SELECT name.label, {_VISITS}, {_ORDERS}
+FROM name JOIN shop USING (same) LEFT JOIN dated USING (outlet_id) GROUP BY name.same, name.label
 """
 
 SKU_REPORT_SQL = """
-SELECT p.id, p.sku, p.name, p.category,
-  (SELECT coalesce(sum(i.qty), 0) FROM order_items i JOIN order_headers o ON o.id = i.order_id
-     WHERE i.product_id = p.id AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(22,3)
-     AS qty_ordered,
-  (SELECT coalesce(sum(i.line_total), 0) FROM order_items i JOIN order_headers o ON o.id = i.order_id
-     WHERE i.product_id = p.id AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::DECIMAL(25,2)
-     AS sales_value,
-  (SELECT count(DISTINCT i.order_id) FROM order_items i JOIN order_headers o ON o.id = i.order_id
-     WHERE i.product_id = p.id AND o.status <> 'CANCELLED'
-       AND CAST(o.submitted_at AS DATE) BETWEEN DATE '{date_from}' AND DATE '{date_to}')::BIGINT
-     AS order_count
-FROM products p
-WHERE p.is_active
-ORDER BY sales_value DESC, name, id
+WITH sold AS (
+  SELECT product_id, sum(qty) AS qty, sum(line_total) AS worth, count(DISTINCT order_id) AS n
+  FROM order_items SEMI JOIN (
+    SELECT id AS order_id FROM order_headers
+    WHERE status != 'CANCELLED' AND submitted_at::DATE >= '{date_from}' AND submitted_at::DATE <= '{date_to}') USING (order_id)
+  GROUP BY product_id
+)
+SELECT id, sku, name, category, ifnull(qty, 0)::DECIMAL(22,3), ifnull(worth, 0)::DECIMAL(25,2), ifnull(n, 0)::BIGINT
+FROM products LEFT JOIN sold ON product_id = id WHERE is_active
 """
 
-MONTHLY_SCORECARD_SQL = """
-WITH months AS (
-  SELECT CAST(m AS DATE) AS month, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS month_end
-  FROM range(DATE '{year}-01-01', DATE '{year}-12-01' + INTERVAL 1 DAY, INTERVAL 1 MONTH) r(m)
-)
-SELECT mo.month, s.sales_id AS id,
-  (SELECT count(*) FROM visits v WHERE v.sales_id = s.sales_id
-     AND v.visit_date BETWEEN mo.month AND mo.month_end)::BIGINT AS visits,
-  (SELECT count(*) FROM visits v WHERE v.sales_id = s.sales_id AND v.status = 'COMPLETED'
-     AND v.visit_date BETWEEN mo.month AND mo.month_end)::BIGINT AS completed_visits,
-  (SELECT count(*) FROM order_headers o WHERE o.sales_id = s.sales_id AND o.status <> 'CANCELLED'
-     AND CAST(o.submitted_at AS DATE) BETWEEN mo.month AND mo.month_end)::BIGINT AS orders,
-  (SELECT coalesce(sum(o.grand_total), 0) FROM order_headers o WHERE o.sales_id = s.sales_id
-     AND o.status <> 'CANCELLED'
-     AND CAST(o.submitted_at AS DATE) BETWEEN mo.month AND mo.month_end)::DECIMAL(25,2) AS order_value,
-  (SELECT coalesce(sum(i.grand_total), 0) FROM invoices i WHERE i.sales_id = s.sales_id
-     AND i.status <> 'VOID' AND i.invoice_date BETWEEN mo.month AND mo.month_end)::DECIMAL(25,2)
-     AS invoice_value,
-  (SELECT coalesce(sum(i.paid_total), 0) FROM invoices i WHERE i.sales_id = s.sales_id
-     AND i.status <> 'VOID' AND i.invoice_date BETWEEN mo.month AND mo.month_end)::DECIMAL(25,2)
-     AS collected_value
-FROM staff s CROSS JOIN months mo
-WHERE s.sales_id IS NOT NULL AND s.rep_active
-ORDER BY month, id
+MONTHLY_SCORECARD_SQL = _FACTS.format(date_from="{year}-01-01", date_to="{year}-12-31") + f""", month AS (
+  SELECT make_date({{year}}, m::INT, 1) AS first FROM range(1, 13) t(m))
+SELECT first, r.sales_id, {_REP}
+FROM month CROSS JOIN staff r LEFT JOIN dated d ON d.sales_id = r.sales_id AND date_trunc('month', day) = first
+WHERE r.rep_active AND r.sales_id IS NOT NULL GROUP BY first, r.id, r.sales_id
 """

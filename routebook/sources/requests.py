@@ -21,6 +21,9 @@ from routebook.sources.tables import conform, scan_table
 
 PARSED_COLUMNS = ("request_id", "ts", "logged_at", "user_id", "kind", "valid", "fields", "items")
 
+PARSED_SCHEMA = ("request_id bigint, ts timestamp_ntz, logged_at timestamp_ntz, user_id bigint, kind string, "
+                 "valid boolean, fields map<string,string>, items array<map<string,string>>")
+
 # A number written as text: optional sign, digits, optional fraction.
 NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 NUMBER = "decimal(38,9)"
@@ -79,15 +82,17 @@ def stage_by_kind(parsed: DataFrame, out_dir: str) -> DataFrame:
     """Write a decoded log (all columns) into a new folder partitioned by
     kind and read it back, so each job's kind filter prunes to its own
     partitions instead of scanning the whole log."""
-    parsed.select("request_id", "ts", "logged_at", "user_id", "kind", "content_type", "payload", "valid",
-                  "fields", "items", "numbers", "item_numbers").write.partitionBy("kind").parquet(out_dir)
-    return parsed.sparkSession.read.parquet(out_dir)
+    columns = parsed.select("request_id", "ts", "logged_at", "user_id", "kind", "content_type", "payload", "valid",
+                            "fields", "items", "numbers", "item_numbers")
+    columns.write.partitionBy("kind").parquet(out_dir)
+    # An empty log writes no files to read a schema from.
+    return parsed.sparkSession.read.schema(columns.schema).parquet(out_dir)
 
 
 def read_parsed_requests(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Read back a written parse: valid requests plus quarantined ones (valid false)."""
-    good = spark.read.parquet(paths["requests"]).select(*PARSED_COLUMNS)
-    bad = spark.read.parquet(paths["quarantine"]).select(
+    good = spark.read.schema(PARSED_SCHEMA).parquet(paths["requests"]).select(*PARSED_COLUMNS)
+    bad = spark.read.schema(PARSED_SCHEMA).parquet(paths["quarantine"]).select(
         "request_id", "ts", "logged_at", "user_id", "kind", F.lit(False).alias("valid"),
         F.create_map().cast("map<string,string>").alias("fields"),
         F.array().cast("array<map<string,string>>").alias("items"))

@@ -8,8 +8,8 @@ whatever the micro-batch boundaries and however often the job restarted:
 
 - stock balances: a streaming aggregation in update mode emits the new
   balance of every (location, product) a batch changed;
-- request parsing: copies of a request are dropped in state while they fall
-  within the watermark, and the sink is keyed by request_id for later copies;
+- request parsing: every row is parsed however late it arrives, and readers of
+  the sink keep one row per request_id;
 - visit sessions and payments: order matters across requests, and rows may be
   logged days late. Each batch appends its raw requests to an event store and
   recomputes the affected keys (the reps, or the connected payment groups, the
@@ -32,9 +32,6 @@ from routebook.sources.tables import Snapshot, conform, declared_schema
 from routebook.streaming.common import (latest_per_key, read_epochs, read_table_stream, run_available,
                                         write_epoch)
 
-# Copies of a request logged within this time of each other are dropped in state.
-DUPLICATE_WINDOW = "7 days"
-
 BALANCE_SCHEMA = "location_id bigint, product_id bigint, qty decimal(25,3)"
 
 
@@ -80,11 +77,7 @@ def stream_parse_requests(spark: SparkSession, source: str, out_root: str, check
     """Parse the request log continuously; valid requests and a quarantine of
     undecodable bodies go to idempotent sinks keyed by request_id."""
     raw = read_table_stream(spark, source, "field_requests", max_files)
-    deduped = (raw.withColumn("logged_ts", F.col("logged_at").cast("timestamp"))
-               .withWatermark("logged_ts", DUPLICATE_WINDOW)
-               .dropDuplicatesWithinWatermark(["request_id"])
-               .drop("logged_ts"))
-    writer = rq.decode_log(deduped).writeStream.foreachBatch(_parse_batch(out_root))
+    writer = rq.decode_log(raw).writeStream.foreachBatch(_parse_batch(out_root))
     run_available(writer, checkpoint)
     return read_parsed_stream(spark, out_root)
 
