@@ -222,16 +222,18 @@ def read_vocabulary(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(Vocabulary(file.read()))
 
 
-def encoder(vocabulary: Broadcast) -> Callable[[Column], Column]:
+def encoder(vocabulary: Broadcast, hold: bool = False) -> Callable[[Column], Column]:
     """A column function from a text to (ids, decoded).
 
     ``ids`` are the text's tokens, packed as little-endian unsigned 32-bit
     integers, and ``decoded`` is what they turn back into. Null and the empty
-    text give no ids. Special tokens written out in a text count as such.
+    text give no ids. Special tokens written out in a text count as such. With
+    ``hold``, encoded words stay in the workers' memory between tasks: faster,
+    if nothing else needs that memory later.
     """
 
     def begin() -> Callable[[list[str]], pd.DataFrame]:
-        own = held_encoder(vocabulary.value)
+        own = held_encoder(vocabulary.value) if hold else Encoder(vocabulary.value)
 
         def work(texts: list[str]) -> pd.DataFrame:
             ids = own.encode(texts)
@@ -263,7 +265,7 @@ def default_vocabulary() -> str:
 
 def document_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Number of tokens of every document, and checksums of its ids and of the text decoded from them."""
-    encode = encoder(read_vocabulary(spark, path or default_vocabulary()))
+    encode = encoder(read_vocabulary(spark, path or default_vocabulary()), hold=True)
     return table(spark, folder, "documents").select("doc_id", encode("text").alias("t")).select(
         "doc_id", F.expr("octet_length(t.ids) div 4").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
         F.sha2(F.col("t.decoded").cast("binary"), 256).alias("decoded_sha256"))

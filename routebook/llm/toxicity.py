@@ -4,8 +4,8 @@ Only documents are labelled, so words are labelled first: inside a toxic
 document a word counts as toxic when it, or one of its first letters' groups,
 occurs in toxic documents far more often than in clean ones. The field learns
 these labels from each word and its neighbours. For a new text it gives every
-word the probability of being toxic; the expected number of toxic words
-becomes the document's score, and the likely words are returned as spans.
+word the probability of being toxic; their squares add up to the document's
+score, so that many unlikely words in a long text don't count as one likely word, and the likely words are returned as spans.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ def fit_toxicity(sample: pd.DataFrame, common: int = 300) -> ToxicityModel:
 
     chain = crf.fit(tags, first, 3 * len(keys) + 1, lambda w: _score(found, first, rows, w), gather, rounds=40)
     p, _ = crf.marginals(_score(found, first, rows, chain.weights), first, chain.pairs)
-    curve = crf.fit_logistic(_evidence(_total(p, sizes)), labels, sample["weight"].to_numpy(float))
+    curve = crf.fit_logistic(_evidence(_total(p**2, sizes)), labels, sample["weight"].to_numpy(float))
     return ToxicityModel(keys, chain, curve)
 
 
@@ -181,7 +181,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel) -> Callable[[Column],
             p, _ = crf.marginals(_score(found, first, kinds.table(), m.chain.weights), first, m.chain.pairs)
             starts, likely = np.cumsum(sizes) - sizes, np.flatnonzero(p > 0.5)
             hits = np.split(likely, np.searchsorted(likely, starts[1:])) if texts else []
-            return pd.DataFrame({"score": crf.logistic(_evidence(_total(p, sizes)), m.curve),
+            return pd.DataFrame({"score": crf.logistic(_evidence(_total(p**2, sizes)), m.curve),
                                  "spans": [_spans(t, h - s, p[h]) for t, h, s in zip(texts, hits, starts)]})
 
         return work
