@@ -10,7 +10,7 @@ per (rep, day) and per rep.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routebook.operators.rules import (first_failed, first_wins, fold_groups, materialize, time_of_day_between,
@@ -219,6 +219,29 @@ def validate_checkins(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTING
     return df.select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
+def impossible_travel(t, max_speed_kmh: float) -> DataFrame:
+    """Check-ins that a rep could not have reached in time from the one before.
+
+    Two check-ins at the same moment have no speed; they are reported when they
+    lie further apart than the check-in radius.
+    """
+    before = Window.partitionBy("sales_id").orderBy("checkin_at", "visit_id")
+    here = t["visits"].select(F.col("id").alias("visit_id"), "sales_id", "checkin_at",
+                              F.col("checkin_latitude").alias("lat"), F.col("checkin_longitude").alias("lon"))
+    pairs = here.select("*", F.lag(F.struct("visit_id", "checkin_at", "lat", "lon")).over(before).alias("last"))
+    moved = pairs.filter("last IS NOT NULL").select(
+        "visit_id", F.col("last.visit_id").alias("previous_visit_id"), "sales_id",
+        haversine_meters(F.col("last.lat"), F.col("last.lon"), F.col("lat"), F.col("lon")).alias("distance_meters"),
+        ((_micros(F.col("checkin_at")) - _micros(F.col("last.checkin_at"))) / 1e6).alias("elapsed_seconds"))
+    speed = F.try_divide("distance_meters", "elapsed_seconds") * 3.6
+    at_once = (F.col("elapsed_seconds") == 0) & (F.col("distance_meters") > DEFAULT_SETTINGS.checkin_radius_meters)
+    return moved.withColumn("speed_kmh", speed).filter((F.col("speed_kmh") > max_speed_kmh) | at_once)
+
+
+def _micros(ts: Column) -> Column:
+    return F.unix_micros(ts.cast("timestamp"))
+
+
 # --- visit sessions --------------------------------------------------------------------
 
 def _whole_seconds(ts: Column) -> Column:
@@ -439,3 +462,21 @@ def unplanned_visits(parsed: DataFrame, t, cfg: FieldSettings = DEFAULT_SETTINGS
             .join(calls, ["sales_id", "plan_date", "outlet_id"], "left_anti")
             .select("visit_id", "sales_id", F.col("plan_date").alias("visit_date"), "outlet_id", "checkin_at")
             .orderBy("sales_id", "visit_date", "checkin_at", "visit_id"))
+
+IMPOSSIBLE_TRAVEL_SQL = """
+WITH pairs AS (
+  SELECT id, lag(id) OVER w AS last_id, sales_id, checkin_at, lag(checkin_at) OVER w AS last_at,
+         radians(checkin_latitude::DOUBLE) AS lat, radians(lag(checkin_latitude) OVER w::DOUBLE) AS last_lat,
+         radians(checkin_longitude::DOUBLE) AS lon, radians(lag(checkin_longitude) OVER w::DOUBLE) AS last_lon
+  FROM visits WINDOW w AS (PARTITION BY sales_id ORDER BY checkin_at, id)
+), moved AS (
+  SELECT id AS visit_id, last_id AS previous_visit_id, sales_id,
+         2 * 6371000 * asin(least(1, sqrt(sin((lat - last_lat) / 2) ^ 2
+           + cos(lat) * cos(last_lat) * sin((lon - last_lon) / 2) ^ 2))) AS distance_meters,
+         date_diff('microsecond', last_at, checkin_at) / 1e6 AS elapsed_seconds
+  FROM pairs WHERE last_id IS NOT NULL
+)
+SELECT *, distance_meters / nullif(elapsed_seconds, 0) * 3.6 AS speed_kmh FROM moved
+WHERE distance_meters / nullif(elapsed_seconds, 0) * 3.6 > {max_speed_kmh}
+   OR (elapsed_seconds = 0 AND distance_meters > 100)
+"""

@@ -7,6 +7,8 @@ another key (rep and day) shuffles.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +28,14 @@ def payment_rows(invoices: DataFrame) -> DataFrame:
                     F.col("p.created_by").alias("created_by"), F.col("p.created_at").alias("created_at")))
 
 
-def posted_paid_total(payments_col: str = "payments"):
-    """Sum of POSTED payment amounts inside an invoice row (0 when none)."""
-    posted = F.filter(F.col(payments_col), lambda p: p["status"] == "POSTED")
-    return F.aggregate(posted, F.lit(0).cast(MONEY_SUM), lambda acc, p: (acc + p["amount"]).cast(MONEY_SUM))
+def posted_paid_total(until: dt.date | None = None):
+    """Sum of an invoice's POSTED payments, those dated up to ``until`` if given (0 when none)."""
+    def counts(p):
+        posted = p["status"] == "POSTED"
+        return posted if until is None else posted & (p["payment_date"] <= F.lit(until))
+
+    return F.aggregate(F.filter("payments", counts), F.lit(0).cast(MONEY_SUM),
+                       lambda acc, p: (acc + F.coalesce(p["amount"], F.lit(0))).cast(MONEY_SUM))
 
 
 def invoice_status(grand_total, paid_total, stored_status):
@@ -66,7 +72,50 @@ def daily_expected_cash(t) -> DataFrame:
                  F.count(F.lit(1)).alias("payments")))
 
 
+# Columns of the aging report with the most days overdue that each holds.
+AGING_COLUMNS = {"not_due": 0, "overdue_1_30": 30, "overdue_31_60": 60, "overdue_61_90": 90, "overdue_over_90": None}
+
+
+def receivables_aging(t, as_of: dt.date) -> DataFrame:
+    """What each outlet owed on a day, by how long it was overdue.
+
+    Payments and invoices dated later are left out. An invoice without a due
+    date is due when issued; an overpaid one doesn't reduce the others.
+    """
+    day = F.lit(as_of)
+    owed = (t["invoices"].filter((F.col("status") != "VOID") & (F.col("invoice_date") <= day))
+            .select("outlet_id", F.date_diff(day, F.coalesce("due_date", "invoice_date")).alias("days"),
+                    (F.col("grand_total") - posted_paid_total(as_of)).alias("remaining"))
+            .filter(F.col("remaining") > 0))
+    sums, above = [], None
+    for name, most in AGING_COLUMNS.items():
+        held = F.lit(True) if above is None else F.col("days") > above
+        if most is not None:
+            held = held & (F.col("days") <= most)
+        sums.append(F.sum(F.when(held, F.col("remaining")).otherwise(0)).cast(MONEY_SUM).alias(name))
+        above = most
+    return owed.groupBy("outlet_id").agg(F.count(F.lit(1)).alias("invoices"), *sums,
+                                         F.sum("remaining").cast(MONEY_SUM).alias("total"))
+
+
 # Reference SQL (DuckDB).
+RECEIVABLES_AGING_SQL = """
+WITH owed AS (
+  SELECT outlet_id, DATE '{as_of}' - coalesce(due_date, invoice_date) AS days,
+         grand_total - coalesce((SELECT sum(p.amount) FROM unnest(payments) AS u(p)
+                                 WHERE p.status = 'POSTED' AND p.payment_date <= DATE '{as_of}'), 0) AS remaining
+  FROM invoices WHERE status <> 'VOID' AND invoice_date <= DATE '{as_of}'
+)
+SELECT outlet_id, count(*) AS invoices,
+       coalesce(sum(remaining) FILTER (days <= 0), 0)::DECIMAL(25,2) AS not_due,
+       coalesce(sum(remaining) FILTER (days BETWEEN 1 AND 30), 0)::DECIMAL(25,2) AS overdue_1_30,
+       coalesce(sum(remaining) FILTER (days BETWEEN 31 AND 60), 0)::DECIMAL(25,2) AS overdue_31_60,
+       coalesce(sum(remaining) FILTER (days BETWEEN 61 AND 90), 0)::DECIMAL(25,2) AS overdue_61_90,
+       coalesce(sum(remaining) FILTER (days > 90), 0)::DECIMAL(25,2) AS overdue_over_90,
+       sum(remaining)::DECIMAL(25,2) AS total
+FROM owed WHERE remaining > 0 GROUP BY outlet_id
+"""
+
 INVOICE_BALANCES_SQL = """
 SELECT i.id AS invoice_id, i.grand_total,
        coalesce((SELECT sum(p.amount) FROM unnest(i.payments) AS u(p) WHERE p.status = 'POSTED'), 0)::DECIMAL(25,2)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from routebook.functions.periods import Period
 from routebook.operators import (access, approx, checks, documents, field, finance, fulfilment,
-                                 fulfilment_requests, inventory, kpis, master, orders, payments, reports,
-                                 stock_requests)
+                                 fulfilment_requests, inventory, kpis, master, orders, payments, planning,
+                                 reconcile, reports, stock_requests)
 from routebook.operators.rules import materialize
 from routebook.plans import replay
 from routebook.session import checkpoint_root, scratch_path
@@ -29,6 +29,8 @@ from routebook.streaming import jobs as streams
 # The snapshot covers the calendar year 2025.
 REPORT_YEAR = 2025
 REPORT_PERIOD = Period(dt.date(REPORT_YEAR, 1, 1), dt.date(REPORT_YEAR, 12, 31))
+# The first month without a call plan yet.
+PLAN_PERIOD = Period.month(2026, 2)
 
 
 def _snap(spark: SparkSession, source: str) -> Snapshot:
@@ -121,6 +123,31 @@ def daily_expected_cash(spark: SparkSession, source: str) -> DataFrame:
     return finance.daily_expected_cash(_snap(spark, source))
 
 
+def receivables_aging(spark: SparkSession, source: str, as_of: dt.date = REPORT_PERIOD.date_to) -> DataFrame:
+    return finance.receivables_aging(_snap(spark, source), as_of)
+
+
+# --- planning -------------------------------------------------------------------
+
+def generate_route_plan(spark: SparkSession, source: str, period: Period = PLAN_PERIOD,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the period's planned calls to a new folder and read them back."""
+    out_dir = out_dir or scratch_path(spark, "route-plan")
+    plan = planning.route_plan(_snap(spark, source), period)
+    plan.write.parquet(out_dir)
+    return spark.read.schema(plan.schema).parquet(out_dir)
+
+
+def forecast_product_demand(spark: SparkSession, source: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Forecast the month after the year, and the year's last month as a test."""
+    return planning.forecast_demand(_snap(spark, source), dt.date(year, 1, 1), dt.date(year, 12, 1),
+                                    dt.date(year + 1, 1, 1))
+
+
+def impossible_travel(spark: SparkSession, source: str, max_speed_kmh: float = 120) -> DataFrame:
+    return field.impossible_travel(_snap(spark, source), max_speed_kmh)
+
+
 # --- data-quality checks -------------------------------------------------------
 
 def check_negative_stock(spark: SparkSession, source: str) -> DataFrame:
@@ -151,6 +178,10 @@ def check_column_domains(spark: SparkSession, source: str) -> DataFrame:
     return checks.check_column_domains(_snap(spark, source))
 
 
+def reconcile_stored_totals(spark: SparkSession, source: str) -> DataFrame:
+    return reconcile.reconcile_stored_totals(_snap(spark, source))
+
+
 def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     return checks.data_quality_summary(_snap(spark, source))
 
@@ -461,6 +492,11 @@ def stream_payments(spark: SparkSession, source: str) -> DataFrame:
     return streams.stream_payments(spark, source, out, ck)
 
 
+def stream_invoice_balances(spark: SparkSession, source: str) -> DataFrame:
+    out, ck = _stream_folders(spark, "stream-invoice-balances")
+    return streams.stream_invoice_balances(spark, source, out, ck)
+
+
 # --- replays and merges -------------------------------------------------------------------------
 
 def order_to_cash_replay(spark: SparkSession, source: str) -> DataFrame:

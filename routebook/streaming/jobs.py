@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 from routebook.operators import field, inventory, payments
 from routebook.sources import requests as rq
 from routebook.sources.tables import Snapshot, conform, declared_schema
-from routebook.streaming.common import (latest_per_key, read_epochs, read_table_stream, run_available,
-                                        write_epoch)
+from routebook.streaming.common import (complete_epochs, latest_per_key, read_epochs, read_table_stream,
+                                        run_available, write_epoch)
 
 BALANCE_SCHEMA = "location_id bigint, product_id bigint, qty decimal(25,3)"
 
@@ -198,15 +198,29 @@ def _payment_recompute(t: Snapshot):
     return recompute
 
 
+def _run_payments(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files: int | None,
+                  with_balances: bool) -> None:
+    t = Snapshot(spark, source)
+    feed = read_table_stream(spark, source, "field_requests", max_files).filter(F.col("kind") == "payment")
+    verdicts = os.path.join(out_root, "verdicts")
+    judge = _store_and_recompute(t, os.path.join(out_root, "events"), verdicts, _payment_recompute(t))
+
+    def body(batch: DataFrame, epoch: int) -> None:
+        judge(batch, epoch)
+        if with_balances:
+            judged = spark.read.schema(PAYMENT_SCHEMA).parquet(dict(complete_epochs(spark, verdicts))[epoch])
+            changed = judged.select("invoice_id").distinct()
+            balances = invoice_balances_from_verdicts(t, judged).join(changed, "invoice_id", "left_semi")
+            write_epoch(balances, os.path.join(out_root, "balances"), epoch)
+
+    run_available(feed.writeStream.foreachBatch(body), checkpoint)
+
+
 def stream_payments(spark: SparkSession, source: str, out_root: str, checkpoint: str,
                     max_files: int | None = None) -> DataFrame:
     """Apply the live payment feed: verdicts of the connected payment groups a
     batch touches are recomputed from the whole feed in (ts, request_id) order."""
-    t = Snapshot(spark, source)
-    feed = read_table_stream(spark, source, "field_requests", max_files).filter(F.col("kind") == "payment")
-    body = _store_and_recompute(t, os.path.join(out_root, "events"), os.path.join(out_root, "verdicts"),
-                                _payment_recompute(t))
-    run_available(feed.writeStream.foreachBatch(body), checkpoint)
+    _run_payments(spark, source, out_root, checkpoint, max_files, with_balances=False)
     return read_payment_verdicts(spark, out_root)
 
 
@@ -215,10 +229,38 @@ def read_payment_verdicts(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_per_key(rows, ["request_id"]).select(*PAYMENT_COLUMNS)
 
 
+BALANCE_COLUMNS = ["invoice_id", "grand_total", "paid_total", "remaining", "status"]
+INVOICE_BALANCE_SCHEMA = ("invoice_id bigint, grand_total decimal(15,2), paid_total decimal(25,2), "
+                          "remaining decimal(26,2), status string")
+
+
 def invoice_balances_from_verdicts(t: Snapshot, verdicts: DataFrame) -> DataFrame:
-    """Current paid total of every invoice: stored paid total plus accepted new payments."""
+    """Every invoice's balance: its stored paid total plus the newly accepted payments."""
     added = (verdicts.filter(F.col("accepted") & (F.col("outcome") == "NEW"))
              .groupBy("invoice_id").agg(F.sum("amount").alias("added")))
-    inv = t["invoices"].select(F.col("id").alias("invoice_id"), "grand_total", "paid_total", "status")
-    paid = (F.col("paid_total") + F.coalesce(F.col("added"), F.lit(0))).cast("decimal(25,2)")
-    return inv.join(added, "invoice_id", "left").select("invoice_id", "grand_total", paid.alias("paid_total"))
+    paid = (F.col("paid_total") + F.coalesce("added", F.lit(0))).cast("decimal(25,2)")
+    status = (F.when(F.col("added").isNull(), F.col("status"))
+              .when(F.col("paid_total") >= F.col("grand_total"), "PAID").otherwise("PARTIAL"))
+    return (t["invoices"].select(F.col("id").alias("invoice_id"), "grand_total", "paid_total", "status")
+            .join(added, "invoice_id", "left").withColumn("paid_total", paid)
+            .withColumn("remaining", (F.col("grand_total") - F.col("paid_total")).cast("decimal(26,2)"))
+            .withColumn("status", status).select(*BALANCE_COLUMNS))
+
+
+def stream_invoice_balances(spark: SparkSession, source: str, out_root: str, checkpoint: str,
+                            max_files: int | None = None) -> DataFrame:
+    """Keep invoice balances current from the live payment feed.
+
+    Each batch writes the new balance of every invoice in the payment groups
+    that it touched, also where a late row took an acceptance back.
+    """
+    _run_payments(spark, source, out_root, checkpoint, max_files, with_balances=True)
+    return read_invoice_balances(Snapshot(spark, source), out_root)
+
+
+def read_invoice_balances(t: Snapshot, out_root: str) -> DataFrame:
+    """Every invoice: its latest written balance, or the stored one before any payment."""
+    written = latest_per_key(read_epochs(t.spark, os.path.join(out_root, "balances"), INVOICE_BALANCE_SCHEMA),
+                             ["invoice_id"])
+    stored = invoice_balances_from_verdicts(t, t.spark.createDataFrame([], PAYMENT_SCHEMA))
+    return written.unionByName(stored.join(written, "invoice_id", "left_anti"))

@@ -85,3 +85,25 @@ def test_stream_payments_equals_batch(spark):
     t = Snapshot(spark, data_dir(scale))
     want = payments.apply_payments(rq.parse_kinds(t["field_requests"], ["payment"]), t)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_stream_invoice_balances_add_accepted_payments(spark):
+    scale = "sf0.01"
+    folder, chunks = staged_source(scale, "field_requests", "logged_at")
+    got = run_in_two_sessions(folder, "field_requests", chunks, lambda f, o, c: streams.stream_invoice_balances(
+        spark, f, o, c, max_files=1))
+    t = Snapshot(spark, data_dir(scale))
+    accepted = payments.apply_payments(rq.parse_kinds(t["field_requests"], ["payment"]), t).filter("outcome = 'NEW'")
+    added = {}
+    for r in accepted.collect():
+        added[r["invoice_id"]] = added.get(r["invoice_id"], 0) + r["amount"]
+    assert added
+    want = {}
+    for r in t["invoices"].select("id", "grand_total", "paid_total", "status").collect():
+        paid, status = r["paid_total"] + added.get(r["id"], 0), r["status"]
+        if r["id"] in added:
+            status = "PAID" if paid >= r["grand_total"] else "PARTIAL"
+        want[r["id"]] = (r["grand_total"], paid, r["grand_total"] - paid, status)
+    rows = got.collect()
+    assert len(rows) == len(want)
+    assert {r["invoice_id"]: tuple(r)[1:] for r in rows} == want
