@@ -2,20 +2,20 @@
 no rows means the check passes.
 
 Unique-key and foreign-key checks are driven by declarative key lists, so a
-new constraint is one more entry, and each constraint runs as an aggregation
-(duplicates) or an anti join (dangling references) that Spark distributes.
+new constraint is one more entry. Each reads every table once and finds its
+violations with an aggregation by key value.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routebook.functions.text import binary, text_key
+from routebook.functions.text import text_key
 from routebook.operators import finance, fulfilment, inventory
-from routebook.schemas import ENUMS, MAX_LENGTHS
+from routebook.schemas import ENUMS, MAX_LENGTHS, SNAPSHOT_TABLES
 
 
 def check_negative_stock(t) -> DataFrame:
@@ -39,49 +39,80 @@ check_excess_returns = fulfilment.check_excess_returns
 
 # --- unique keys -------------------------------------------------------------
 
-def _nested(t, table: str, array: str, parent_key: str, fields: list[str]) -> DataFrame:
-    return (t[table].select(F.col("id").alias(parent_key), F.explode(array).alias("e"))
-            .select(parent_key, *[F.col(f"e.{f}").alias(f) for f in fields]))
-
-
-def _unique_key_sources(t) -> list[tuple[str, str, DataFrame, list[str], set[str]]]:
-    """(table_name, key_name, rows, key columns, text columns) for every declared unique key."""
-    staff = t["staff"]
-    returns = (t["deliveries"].select(F.explode("returns").alias("r"))
-               .select(F.col("r.id").alias("return_id"), F.col("r.return_number").alias("return_number"),
-                       F.col("r.lines").alias("lines")))
-    return [
-        ("areas", "code", t["areas"], ["code"], {"code"}),
-        ("products", "sku", t["products"], ["sku"], {"sku"}),
-        ("staff", "username", staff, ["username"], {"username"}),
-        ("staff", "sales_id", staff, ["sales_id"], set()),
-        ("staff", "employee_code", staff, ["employee_code"], {"employee_code"}),
-        ("outlets", "code", t["outlets"], ["code"], {"code"}),
-        ("stock_locations", "code", t["stock_locations"], ["code"], {"code"}),
-        ("visits", "active_sales_id",
-         t["visits"].filter(F.col("status") == "ACTIVE").select(F.col("sales_id").alias("active_sales_id")),
-         ["active_sales_id"], set()),
-        ("order_headers", "order_number", t["order_headers"], ["order_number"], {"order_number"}),
-        ("order_items", "order_id+product_id", t["order_items"], ["order_id", "product_id"], set()),
-        ("reservations", "order_id+stock_location_id+product_id",
-         _nested(t, "order_headers", "reservations", "order_id", ["stock_location_id", "product_id"]),
-         ["order_id", "stock_location_id", "product_id"], set()),
-        ("stock_movements", "movement_number", t["stock_movements"], ["movement_number"], {"movement_number"}),
-        ("deliveries", "delivery_number", t["deliveries"], ["delivery_number"], {"delivery_number"}),
-        ("delivery_lines", "delivery_id+product_id",
-         _nested(t, "deliveries", "lines", "delivery_id", ["product_id"]), ["delivery_id", "product_id"], set()),
-        ("returns", "return_number", returns, ["return_number"], {"return_number"}),
-        ("return_lines", "return_id+product_id",
-         returns.select("return_id", F.explode("lines").alias("l")).select("return_id", "l.product_id"),
-         ["return_id", "product_id"], set()),
-        ("invoices", "invoice_number", t["invoices"], ["invoice_number"], {"invoice_number"}),
-        ("payments", "payment_number",
-         _nested(t, "invoices", "payments", "invoice_id", ["payment_number"]), ["payment_number"],
-         {"payment_number"}),
-        ("payments", "idempotency_key",
-         _nested(t, "invoices", "payments", "invoice_id", ["idempotency_key"]), ["idempotency_key"],
-         {"idempotency_key"}),
-    ]
+def elements(path: str, build) -> Column:
+    """An array of ``build(parent, own)`` for every element that a row holds at ``path``.
+
+    Both arguments look up a field by name: ``own`` in the element and
+    ``parent`` in what holds it. The empty path stands for the row itself.
+    """
+    if not path:
+        return F.array(build(None, F.col))
+    outer, _, inner = path.partition(".")
+    if not inner:
+        return F.transform(outer, lambda x: build(F.col, x.__getitem__))
+    return joined(F.transform(outer, lambda x: F.transform(
+        x[inner], lambda y: build(x.__getitem__, y.__getitem__))))
+
+
+def joined(arrays: Column) -> Column:
+    """The elements of an array's arrays; missing ones count as empty."""
+    return F.flatten(F.filter(arrays, lambda a: a.isNotNull()))
+
+
+# (table, path of the rows in it, name of those rows, key columns). Columns
+# that end in _id are numbers, all others text.
+UNIQUE_KEYS = [
+    ("areas", "", "areas", ["code"]),
+    ("products", "", "products", ["sku"]),
+    ("staff", "", "staff", ["username"]),
+    ("staff", "", "staff", ["sales_id"]),
+    ("staff", "", "staff", ["employee_code"]),
+    ("outlets", "", "outlets", ["code"]),
+    ("stock_locations", "", "stock_locations", ["code"]),
+    ("visits", "", "visits", ["active_sales_id"]),
+    ("order_headers", "", "order_headers", ["order_number"]),
+    ("order_headers", "reservations", "reservations", ["order_id", "stock_location_id", "product_id"]),
+    ("order_items", "", "order_items", ["order_id", "product_id"]),
+    ("stock_movements", "", "stock_movements", ["movement_number"]),
+    ("deliveries", "", "deliveries", ["delivery_number"]),
+    ("deliveries", "lines", "delivery_lines", ["delivery_id", "product_id"]),
+    ("deliveries", "returns", "returns", ["return_number"]),
+    ("deliveries", "returns.lines", "return_lines", ["return_id", "product_id"]),
+    ("invoices", "", "invoices", ["invoice_number"]),
+    ("invoices", "payments", "payments", ["payment_number"]),
+    ("invoices", "payments", "payments", ["idempotency_key"]),
+]
+
+# The key column of nested rows that is their parent's id.
+PARENT_IDS = {"reservations": "order_id", "delivery_lines": "delivery_id", "return_lines": "return_id"}
+
+# Tables with numeric keys only, which hash aggregation can count.
+NUMBER_KEYED = ("visits", "order_items")
+TEXT_KEYED = tuple(name for name in SNAPSHOT_TABLES if name not in NUMBER_KEYED)
+NUMBERS = ["first", "second", "third"]
+
+
+def _key_value(key: int):
+    _, _, name, columns = UNIQUE_KEYS[key]
+
+    def build(parent, own):
+        values = [parent("id") if c == PARENT_IDS.get(name) else own(c) for c in columns]
+        is_text = not columns[0].endswith("_id")
+        numbers = [] if is_text else values
+        numbers = numbers + [F.lit(None)] * (len(NUMBERS) - len(numbers))
+        return F.struct(F.lit(key).alias("key"), (values[0] if is_text else F.lit(None)).cast("string").alias("text"),
+                        *[v.cast("bigint").alias(n) for v, n in zip(numbers, NUMBERS)],
+                        reduce(lambda a, b: a & b, [v.isNotNull() for v in values]).alias("complete"))
+    return build
+
+
+def key_values(rows: DataFrame, table: str, *keep: str) -> DataFrame:
+    """Every value of a table's unique keys, from one pass over its rows."""
+    if table == "visits":
+        rows = rows.withColumn("active_sales_id", F.when(F.col("status") == "ACTIVE", F.col("sales_id")))
+    values = [elements(path, _key_value(key)) for key, (source, path, _, _) in enumerate(UNIQUE_KEYS)
+              if source == table]
+    return rows.select(*keep, F.inline(joined(F.array(*values)))).filter("complete").drop("complete")
 
 
 def check_unique_keys(t) -> DataFrame:
@@ -89,39 +120,24 @@ def check_unique_keys(t) -> DataFrame:
 
     Text keys compare ignoring case, accents and trailing spaces and show
     their smallest spelling; a row with any NULL key part never collides.
-    All keys are tagged and unioned into one (table, key, value) stream and
-    counted with a single aggregation, so the check costs one shuffle of key
-    values however many keys are declared.
+    Each table is read once, whatever the number of its keys.
     """
-    parts = []
-    for table, key_name, rows, cols, text_cols in _unique_key_sources(t):
-        not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        value = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-        parts.append(rows.filter(not_null).select(F.lit(table).alias("table_name"),
-                                                  F.lit(key_name).alias("key_name"), value.alias("value")))
-    values = reduce(DataFrame.unionByName, parts)
-    dup = (values.groupBy("table_name", "key_name", text_key(F.col("value")).alias("k"))
-           .agg(F.count(F.lit(1)).alias("count"), F.min(binary(F.col("value"))).alias("key_value"))
-           .filter(F.col("count") > 1))
-    return dup.select("table_name", "key_name", "key_value", "count")
+    def repeated(tables: tuple[str, ...], *text: Column) -> DataFrame:
+        values = reduce(DataFrame.unionByName, [key_values(t[name], name) for name in tables])
+        return (values.groupBy("key", *NUMBERS, *text)
+                .agg(F.count(F.lit(1)).alias("count"), F.min("text").alias("spelling"))
+                .filter(F.col("count") > 1).select("key", *NUMBERS, "spelling", "count"))
 
+    names = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit("+".join(columns)).alias("key_name"))
+                      for _, _, name, columns in UNIQUE_KEYS])
+    return (repeated(NUMBER_KEYED).unionByName(repeated(TEXT_KEYED, text_key("text").alias("compared")))
+            .withColumn("name", names[F.col("key")])
+            .select("name.table_name", "name.key_name",
+                    F.coalesce("spelling", F.concat_ws("|", *[F.col(n).cast("string") for n in NUMBERS]))
+                    .alias("key_value"), "count"))
 
-# --- foreign keys ------------------------------------------------------------
-
-def _column(t, table: str, path: str) -> DataFrame:
-    """Values of a (possibly nested) column path as a single ``value`` column."""
-    df = t[table]
-    steps = path.split(".")
-    if len(steps) == 1:
-        col = df[steps[0]]
-        if path == "area_ids":
-            return df.select(F.explode(col).alias("value"))
-        return df.select(col.alias("value"))
-    cur = df.select(F.explode(steps[0]).alias("x"))
-    for step in steps[1:-1]:
-        cur = cur.select(F.explode(F.col(f"x.{step}")).alias("x"))
-    return cur.select(F.col(f"x.{steps[-1]}").alias("value"))
 
+# --- foreign keys ------------------------------------------------------------
 
 # (child table, column path, parent table, parent column)
 FOREIGN_KEYS = [
@@ -159,25 +175,53 @@ FOREIGN_KEYS = [
 ]
 
 
+PARENTS = sorted({(parent, column) for _, _, parent, column in FOREIGN_KEYS})
+# The references to each parent key, in the order of their counters.
+REFERENCES = [[(child, path) for child, path, *key in FOREIGN_KEYS if tuple(key) == parent] for parent in PARENTS]
+COUNTERS = [f"references_{n}" for n in range(max(map(len, REFERENCES)))]
+
+
+def reference_values(rows: DataFrame, table: str, *keep: str) -> DataFrame:
+    """A table's references and the keys that others refer to, from one pass over its rows.
+
+    ``counter`` tells which reference to the parent key a value is; it is NULL
+    for the parent's own keys.
+    """
+    def tagged(parent: int, counter: int | None, value: Column) -> Column:
+        return F.struct(F.lit(parent).alias("parent"), F.lit(counter).cast("int").alias("counter"),
+                        value.cast("bigint").alias("value"))
+
+    def references(parent: int, counter: int, path: str) -> Column:
+        if path == "area_ids":
+            return F.transform(path, lambda v: tagged(parent, counter, v))
+        holder, _, column = path.rpartition(".")
+        return elements(holder, lambda _, own: tagged(parent, counter, own(column)))
+
+    values = [F.array(tagged(n, None, F.col(column))) for n, (parent, column) in enumerate(PARENTS) if parent == table]
+    values += [references(n, counter, path) for n, listed in enumerate(REFERENCES)
+               for counter, (child, path) in enumerate(listed) if child == table]
+    return rows.select(*keep, F.inline(joined(F.array(*values)))).filter(F.col("value").isNotNull())
+
+
+def reference_counts(weight: Column) -> list[Column]:
+    """How often a value occurs as the parent's key (``known``) and in each reference to it."""
+    counted = [F.sum(F.when(F.col("counter") == n, weight).otherwise(0)).alias(c) for n, c in enumerate(COUNTERS)]
+    return [F.sum(F.when(F.col("counter").isNull(), weight).otherwise(0)).alias("known"), *counted]
+
+
 def check_foreign_keys(t) -> DataFrame:
     """Each distinct non-NULL reference value with no parent row.
 
-    Child references of every declared key are tagged with their parent and
-    unioned, parent keys likewise, and one anti join on (parent, value) finds
-    the dangling ones: one shuffle of each side for all references together.
+    Every table is read once for its references and its own keys, and one
+    aggregation by parent and value finds the values that no parent has.
     """
-    children = reduce(DataFrame.unionByName, [
-        _column(t, child, path).filter(F.col("value").isNotNull())
-        .select(F.lit(child).alias("table_name"), F.lit(path).alias("column_name"),
-                F.lit(f"{parent}.{parent_col}").alias("parent"), F.col("value").cast("bigint").alias("value"))
-        for child, path, parent, parent_col in FOREIGN_KEYS]).distinct()
-    parent_keys = sorted({(parent, parent_col) for _, _, parent, parent_col in FOREIGN_KEYS})
-    parents = reduce(DataFrame.unionByName, [
-        t[parent].select(F.lit(f"{parent}.{col}").alias("parent"), F.col(col).cast("bigint").alias("value"))
-        .filter(F.col("value").isNotNull())
-        for parent, col in parent_keys])
-    return (children.join(parents, ["parent", "value"], "left_anti")
-            .select("table_name", "column_name", "value"))
+    values = reduce(DataFrame.unionByName, [reference_values(t[name], name) for name in SNAPSHOT_TABLES])
+    dangling = values.groupBy("parent", "value").agg(*reference_counts(F.lit(1))).filter("known = 0")
+    names = F.array(*[F.array(*[F.struct(F.lit(child).alias("table_name"), F.lit(path).alias("column_name"))
+                                for child, path in listed]) for listed in REFERENCES])
+    used = F.filter(names[F.col("parent")],
+                    lambda _, n: F.get(F.array(*COUNTERS), n) > 0)
+    return dangling.select(F.inline(used), "value").select("table_name", "column_name", "value")
 
 
 # --- column domains ----------------------------------------------------------

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 QTY_SUM = "decimal(25,3)"
 
 
-def stock_legs(movements: DataFrame) -> DataFrame:
+def stock_legs(movements: DataFrame, *keep: str) -> DataFrame:
     """Signed legs (location_id, product_id, qty) of movements; NULL ends are outside the system."""
     legs = movements.select(
-        "product_id",
+        "product_id", *keep,
         F.array(
             F.struct(F.col("to_location_id").alias("location_id"), F.col("qty").alias("qty")),
             F.struct(F.col("from_location_id").alias("location_id"), (-F.col("qty")).alias("qty")),
         ).alias("legs"))
-    return (legs.select("product_id", F.inline("legs"))
+    return (legs.select("product_id", *keep, F.inline("legs"))
             .filter(F.col("location_id").isNotNull())
-            .select("location_id", "product_id", "qty"))
+            .select("location_id", "product_id", "qty", *keep))
 
 
 def stock_balances(movements: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routebook.functions.periods import Period
-from routebook.operators import (access, approx, checks, documents, field, finance, fulfilment,
+from routebook.operators import (access, approx, checks, daily_checks, documents, field, finance, fulfilment,
                                  fulfilment_requests, inventory, kpis, master, orders, payments, planning,
                                  reconcile, reports, stock_requests)
 from routebook.operators.rules import materialize
@@ -186,6 +186,10 @@ def data_quality_summary(spark: SparkSession, source: str) -> DataFrame:
     return checks.data_quality_summary(_snap(spark, source))
 
 
+def data_quality_summary_by_day(spark: SparkSession, source: str) -> DataFrame:
+    return daily_checks.data_quality_summary_by_day(_snap(spark, source))
+
+
 # --- request log -------------------------------------------------------------------
 
 # The request-log month's board day used by the attendance board and call plan.

@@ -69,6 +69,10 @@ TABLE_DDL: dict[str, str] = {
 SNAPSHOT_TABLES = ("areas", "products", "staff", "outlets", "stock_locations", "visits",
                    "order_headers", "order_items", "stock_movements", "deliveries", "invoices")
 
+# One changed row per row, in the struct named like its table.
+TABLE_DDL["daily_changes"] = "id bigint, extract_day date, table_name string, row_id bigint, " + ", ".join(
+    f"{name} struct<{TABLE_DDL[name].removeprefix('id bigint, ')}>" for name in SNAPSHOT_TABLES)
+
 # Column defaults applied when an older extract lacks the column (DDL defaults).
 COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
     "areas": {"is_active": True},
