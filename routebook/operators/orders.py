@@ -116,10 +116,10 @@ def price_order_lines(parsed: DataFrame, t, admitted: DataFrame | None = None) -
                         (gross - discount).cast(MONEY).alias("line_total"))
 
 
-def take_orders(parsed: DataFrame, t, events: DataFrame | None = None) -> DataFrame:
+def take_orders(parsed: DataFrame, t, admitted: DataFrame | None = None) -> DataFrame:
     """The order-taking job: admitted requests become SUBMITTED orders with
     totals summed from their already rounded lines (no tax)."""
-    admitted = materialize(admit_orders(parsed, t, events))
+    admitted = admitted if admitted is not None else materialize(admit_orders(parsed, t))
     lines = price_order_lines(parsed, t, admitted)
     totals = lines.groupBy("order_id").agg(F.sum("gross").alias("subtotal"),
                                            F.sum("discount_amount").alias("discount_total"))

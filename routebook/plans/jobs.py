@@ -503,11 +503,11 @@ def stream_invoice_balances(spark: SparkSession, source: str) -> DataFrame:
 
 # --- replays and merges -------------------------------------------------------------------------
 
-def order_to_cash_replay(spark: SparkSession, source: str) -> DataFrame:
-    """Replay the whole request log against the snapshot: every request's verdict."""
-    checkpoint_root(spark)
+def order_to_cash_replay(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the whole request log against the snapshot: write the next snapshot, return every verdict."""
+    out_dir = out_dir or scratch_path(spark, "next-snapshot")
     t = _snap(spark, source)
-    return replay.order_to_cash_replay(replay.parsed_log(t), t)
+    return replay.order_to_cash_replay(replay.parsed_log(t), t, out_dir)
 
 
 def merge_changes(spark: SparkSession, source: str) -> DataFrame:

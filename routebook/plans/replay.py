@@ -2,10 +2,10 @@
 
 ``order_to_cash_replay`` runs every request job (attendance, call plans,
 visits, orders, approvals, stock, deliveries, returns, invoices, payments,
-settlements, master data) over one parse of the log and returns all verdicts
-in one table; ``next_snapshot`` applies the accepted changes that the jobs
-emit to the snapshot tables. The parsed log is written once to the shared
-checkpoint folder so every job reads it instead of re-decoding bodies.
+settlements, master data) over one parse of the log. It writes the next
+snapshot, with the rows that accepted requests add or change, and returns all
+verdicts in one table. Each job judges its requests as it does alone: on the
+snapshot and on what it accepted earlier itself.
 
 ``apply_snapshot_changes`` shows the merge modes on the snapshot itself:
 repair SALE movements for committed reservations are appended, invoice paid
@@ -15,97 +15,110 @@ balances take the appended movements as an additive upsert.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routebook.operators import (checks, field, finance, fulfilment_requests, inventory, master, orders, payments,
-                                 stock_requests)
+                                 records, stock_requests)
 from routebook.operators.merge import merge_changes
+from routebook.operators.rules import materialize
 from routebook.sources import requests as rq
 from routebook.session import scratch_path
 from routebook.sources.tables import Snapshot
 
-VERDICT_COLUMNS = ["request_id", "kind", "accepted", "reason"]
-
-
-def _verdicts(df: DataFrame, kind: str) -> DataFrame:
-    return df.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason")
-
-
-def replay_verdicts(parsed: DataFrame, t: Snapshot) -> DataFrame:
-    """Verdict of every request in the log, from the job that handles its kind."""
-    # Results several jobs read are written once to the shared checkpoint
-    # folder, so their folds and body decoding run a single time.
-    checkins = field.attendance_checkin(parsed, t).checkpoint(eager=True)
-    events = field.session_events(parsed, t).checkpoint(eager=True)
-    taken_admitted = orders.admit_orders(parsed, t, events).checkpoint(eager=True)
-    taken = orders.take_orders(parsed, t, events).checkpoint(eager=True)
-    verdicts = payments.payment_verdicts(parsed, t).checkpoint(eager=True)
-    settlements = payments.settle_cash(parsed, t, verdicts).checkpoint(eager=True)
-    parts = [
-        _verdicts(checkins, "attendance_checkin"),
-        _verdicts(field.attendance_checkout(parsed, t, checkins), "attendance_checkout"),
-        _verdicts(field.admit_plan_calls(parsed, t), "plan_call"),
-        events.filter(F.col("kind") == "checkin").transform(lambda d: _verdicts(d, "visit_checkin")),
-        events.filter(F.col("kind") == "checkout").transform(lambda d: _verdicts(d, "visit_checkout")),
-        _verdicts(taken_admitted, "order_create"),
-        _verdicts(orders.approve_orders(parsed, t, taken), "order_approve"),
-        _verdicts(stock_requests.reserve_stock(parsed, t), "stock_reserve"),
-        _verdicts(stock_requests.commit_stock(parsed, t), "stock_commit"),
-        _verdicts(stock_requests.post_stock_movements(parsed, t), "stock_movement"),
-        _verdicts(stock_requests.post_loadings(parsed, t), "loading"),
-        _verdicts(fulfilment_requests.create_deliveries(parsed, t), "delivery"),
-        _verdicts(fulfilment_requests.post_returns(parsed, t), "return"),
-        _verdicts(fulfilment_requests.create_invoices(parsed, t), "invoice"),
-        _verdicts(payments.apply_payments(parsed, t, verdicts), "payment"),
-        _verdicts(settlements, "settlement"),
-        _verdicts(payments.decide_settlements(parsed, t, settlements), "settlement_decision"),
-        _verdicts(master.ingest_areas(parsed, t), "area_create"),
-        _verdicts(master.ingest_products(parsed, t), "product_create"),
-        _verdicts(master.ingest_reps(parsed, t), "rep_create"),
-        _verdicts(master.ingest_outlets(parsed, t), "outlet_create"),
-        _verdicts(master.deactivate_master(parsed, t), "master_deactivate"),
-    ]
+def judge_requests(parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
+    """The full result of every request job, by request kind, each worked out once.
+
+    Check-ins and checkouts of visits share the result ``visits``; ``orders``
+    holds the orders that admitted requests make.
+    """
+    done: dict[str, DataFrame] = {}
+
+    def keep(name: str, result: DataFrame) -> DataFrame:
+        done[name] = materialize(result)
+        return done[name]
+
+    checkins = keep("attendance_checkin", field.attendance_checkin(parsed, t))
+    keep("attendance_checkout", field.attendance_checkout(parsed, t, checkins))
+    keep("plan_call", field.admit_plan_calls(parsed, t))
+    done["visits"] = field.session_events(parsed, t)
+    admitted = keep("order_create", orders.admit_orders(parsed, t, done["visits"]))
+    taken = keep("orders", orders.take_orders(parsed, t, admitted))
+    keep("order_approve", orders.approve_orders(parsed, t, taken))
+    paid = keep("payment", payments.payment_verdicts(parsed, t))
+    settled = keep("settlement", payments.settle_cash(parsed, t, paid))
+    keep("settlement_decision", payments.decide_settlements(parsed, t, settled))
+    for kind, job in {
+        "stock_reserve": stock_requests.reserve_stock, "stock_commit": stock_requests.commit_stock,
+        "stock_movement": stock_requests.post_stock_movements, "loading": stock_requests.post_loadings,
+        "delivery": fulfilment_requests.create_deliveries, "return": fulfilment_requests.post_returns,
+        "invoice": fulfilment_requests.create_invoices, "area_create": master.ingest_areas,
+        "product_create": master.ingest_products, "rep_create": master.ingest_reps,
+        "outlet_create": master.ingest_outlets, "master_deactivate": master.deactivate_master,
+    }.items():
+        keep(kind, job(parsed, t))
+    return done
+
+
+def verdicts(judged: dict[str, DataFrame]) -> DataFrame:
+    """One row per request: its kind, whether it was accepted and the first rule that it failed."""
+    parts = [judged["visits"].select("request_id", F.concat(F.lit("visit_"), "kind").alias("kind"), "accepted", "reason")]
+    parts += [result.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason")
+              for kind, result in judged.items() if kind not in ("visits", "orders")]
     return reduce(DataFrame.unionByName, parts)
 
 
-def next_snapshot(parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
-    """Snapshot tables after the replay's accepted changes (visits, orders,
-    stock movements and invoices' paid totals)."""
-    events = field.session_events(parsed, t)
-    sessions = field.visit_sessions(parsed, t, events=events)
-    closes = (events.filter((F.col("kind") == "checkout") & F.col("closes").isNotNull())
-              .select(F.col("closes").alias("id"), F.lit("COMPLETED").alias("status"),
-                      F.col("ts").alias("checkout_at")))
-    visits = merge_changes(t["visits"], closes, ["id"], "update")
-    visits = merge_changes(visits, sessions.withColumnRenamed("visit_id", "id"), ["id"], "insert_if_absent")
-
-    taken = orders.take_orders(parsed, t, events)
-    order_headers = merge_changes(t["order_headers"], taken.withColumnRenamed("order_id", "id")
-                                  .drop("line_count"), ["id"], "insert_if_absent")
-    approvals = (orders.approve_orders(parsed, t, taken).filter("accepted")
-                 .select(F.col("order_id").alias("id"), F.lit("APPROVED").alias("status"), "approved_at",
-                         "approved_by"))
-    order_headers = merge_changes(order_headers, approvals, ["id"], "update")
-
-    moved = stock_requests.post_stock_movements(parsed, t).filter("accepted").select(
-        F.col("request_id").alias("id"), "product_id", "from_location_id", "to_location_id", "movement_type",
-        "qty")
-    stock_movements = merge_changes(t["stock_movements"], moved, ["id"], "append")
-
-    new_payments = payments.accepted_payments(payments.payment_verdicts(parsed, t))
-    paid = new_payments.groupBy(F.col("invoice_id").alias("id")).agg(F.sum("amount").cast("decimal(15,2)")
-                                                                     .alias("paid_total"))
-    invoices = merge_changes(t["invoices"], paid, ["id"], "add", measures=["paid_total"])
-    return {"visits": visits, "order_headers": order_headers, "stock_movements": stock_movements,
-            "invoices": invoices}
-
-
-def order_to_cash_replay(parsed: DataFrame, t: Snapshot) -> DataFrame:
-    """All verdicts of the replay, one row per request."""
-    return replay_verdicts(parsed, t)
+def next_snapshot(judged: dict[str, DataFrame], parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
+    """All snapshot tables with the rows that accepted requests add or change."""
+    events, taken, closed = judged["visits"], judged["orders"], judged["master_deactivate"]
+    priced = orders.price_order_lines(parsed, t, judged["order_create"])
+
+    def added(name: str, *rows: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, rows, t[name])
+
+    def master_table(name: str, kind: str) -> DataFrame:
+        return merge_changes(added(name, records.master_rows(judged[kind], name)), records.deactivated(closed, name),
+                             ["id"], "update")
+
+    staff = merge_changes(t["staff"], records.rep_profiles(judged["rep_create"]), ["id"], "update")
+    headers = merge_changes(added("order_headers", records.orders(taken, parsed)),
+                            records.order_approvals(judged["order_approve"]), ["id"], "update")
+    commits = records.accepted(judged["stock_commit"], parsed).select(
+        F.col("order_id").alias("id"), F.col("ts").alias("committed_at"))
+    return {
+        "areas": master_table("areas", "area_create"),
+        "products": master_table("products", "product_create"),
+        "outlets": master_table("outlets", "outlet_create"),
+        "staff": merge_changes(staff, records.deactivated(closed, "sales", "sales_id", "rep_active"), ["sales_id"],
+                               "update"),
+        "stock_locations": t["stock_locations"],
+        "visits": merge_changes(
+            added("visits", records.visits(field.visit_sessions(parsed, t, events=events), parsed)),
+            records.visit_checkouts(events, parsed), ["id"], "update"),
+        "order_headers": records.with_stock_changes(
+            headers, records.reservations(judged["stock_reserve"], parsed, t), commits),
+        "order_items": added("order_items", records.order_lines(priced, taken)),
+        "stock_movements": added("stock_movements", records.manual_movements(judged["stock_movement"], parsed),
+                                 records.loading_movements(judged["loading"], parsed),
+                                 records.sale_movements(judged["stock_commit"], parsed, t),
+                                 records.return_movements(judged["return"], parsed)),
+        "deliveries": records.with_returns(
+            added("deliveries", records.deliveries(judged["delivery"], parsed, t)),
+            records.returns(judged["return"], parsed)),
+        "invoices": records.with_payments(added("invoices", records.invoices(judged["invoice"], parsed, t)),
+                                          records.payments(judged["payment"])),
+    }
+
+
+def order_to_cash_replay(parsed: DataFrame, t: Snapshot, out_dir: str) -> DataFrame:
+    """Judge the whole log, write the next snapshot's tables to a new folder and return all verdicts."""
+    judged = judge_requests(parsed, t)
+    for name, table in next_snapshot(judged, parsed, t).items():
+        table.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
+    return verdicts(judged)
 
 
 def apply_snapshot_changes(t: Snapshot) -> DataFrame:

@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routebook.operators import field, inventory, payments
+from routebook.operators.rules import materialize
 from routebook.sources import requests as rq
 from routebook.sources.tables import Snapshot, conform, declared_schema
-from routebook.streaming.common import (complete_epochs, latest_per_key, read_epochs, read_table_stream,
-                                        run_available, write_epoch)
+from routebook.streaming.common import (latest_per_key, read_epochs, read_table_stream, run_available,
+                                        write_epoch)
 
 BALANCE_SCHEMA = "location_id bigint, product_id bigint, qty decimal(25,3)"
 
@@ -107,13 +108,16 @@ RAW_COLUMNS = ["request_id", "ts", "logged_at", "user_id", "kind", "content_type
 STORE_BUCKETS = 64
 
 
-def _store_and_recompute(t: Snapshot, store: str, results: str, recompute, bucket_of=None):
+def _store_and_recompute(out_root: str, recompute, bucket_of=None):
     """foreachBatch body: append the batch to the event store, then recompute
-    the keys it touched from the store and write their new results.
+    the keys it touched from the store and write their new results, each to
+    the folder that ``recompute`` names.
 
     With ``bucket_of`` (batch -> the batch with a ``bucket`` column), the
     store is partitioned by bucket and only the touched buckets are read back.
     """
+    store = os.path.join(out_root, "events")
+
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         schema = declared_schema("field_requests")
@@ -127,8 +131,8 @@ def _store_and_recompute(t: Snapshot, store: str, results: str, recompute, bucke
             touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
             with_bucket = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
             history = read_epochs(spark, store, with_bucket).filter(F.col("bucket").isin(touched))
-        out = recompute(batch, conform(history.drop("epoch", "bucket"), "field_requests"))
-        write_epoch(out, results, epoch)
+        for name, result in recompute(batch, conform(history.drop("epoch", "bucket"), "field_requests")).items():
+            write_epoch(result, os.path.join(out_root, name), epoch)
     return run
 
 
@@ -145,13 +149,17 @@ def _rep_bucket(t: Snapshot):
 def _visit_recompute(t: Snapshot):
     reps = t["staff"].select(F.col("id").alias("user_id"), "sales_id")
 
-    def recompute(batch: DataFrame, history: DataFrame) -> DataFrame:
+    def recompute(batch: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
         touched = batch.join(reps, "user_id").select("sales_id").distinct()
         mine = history.join(reps, "user_id").join(touched, "sales_id").select(*RAW_COLUMNS)
-        parsed = rq.parse_requests(mine)
-        sessions = field.visit_sessions(parsed, t)
-        return (touched.join(sessions, "sales_id", "left")
-                .select(F.col("sales_id").alias("rep"), *[F.col(c) for c in SESSION_COLUMNS]))
+        # Users without a rep profile share no visits; their requests only need a verdict.
+        others = batch.join(reps.filter("sales_id IS NOT NULL"), "user_id", "left_anti").select(*RAW_COLUMNS)
+        parsed = rq.parse_requests(mine.unionByName(others))
+        events = field.session_events(parsed, t)
+        sessions = field.visit_sessions(parsed, t, events=events)
+        return {"sessions": touched.join(sessions, "sales_id", "left")
+                .select(F.col("sales_id").alias("rep"), *[F.col(c) for c in SESSION_COLUMNS]),
+                "verdicts": events.select(*VISIT_VERDICT_COLUMNS)}
     return recompute
 
 
@@ -173,8 +181,7 @@ def stream_visit_sessions(spark: SparkSession, source: str, out_root: str, check
     t = Snapshot(spark, source)
     feed = read_table_stream(spark, source, "field_requests", max_files).filter(
         F.col("kind").isin("visit_checkin", "visit_checkout"))
-    body = _store_and_recompute(t, os.path.join(out_root, "events"), os.path.join(out_root, "sessions"),
-                                _visit_recompute(t), bucket_of=_rep_bucket(t))
+    body = _store_and_recompute(out_root, _visit_recompute(t), bucket_of=_rep_bucket(t))
     run_available(feed.writeStream.foreachBatch(body), checkpoint)
     return read_visit_sessions(spark, out_root)
 
@@ -184,35 +191,35 @@ def read_visit_sessions(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.filter(F.col("visit_id").isNotNull()).select(*SESSION_COLUMNS)
 
 
+VISIT_VERDICT_COLUMNS = ["request_id", "kind", "accepted", "reason"]
+
+
+def read_visit_verdicts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The current verdict of every check-in and checkout of a rep."""
+    rows = read_epochs(spark, os.path.join(out_root, "verdicts"),
+                       "request_id bigint, kind string, accepted boolean, reason string")
+    return latest_per_key(rows, ["request_id"]).select(*VISIT_VERDICT_COLUMNS)
+
+
 PAYMENT_COLUMNS = ["request_id", "accepted", "reason", "outcome", "invoice_id", "amount"]
 PAYMENT_SCHEMA = ("request_id bigint, accepted boolean, reason string, outcome string, invoice_id bigint, "
                   "amount decimal(15,2)")
 
 
 def _payment_recompute(t: Snapshot):
-    def recompute(batch: DataFrame, history: DataFrame) -> DataFrame:
+    def recompute(batch: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
         parsed = rq.parse_requests(history)
         touched = batch.select("request_id").distinct()
-        verdicts = payments.payment_verdicts(parsed, t, touched=touched)
-        return verdicts.select(*PAYMENT_COLUMNS)
+        verdicts = materialize(payments.payment_verdicts(parsed, t, touched=touched).select(*PAYMENT_COLUMNS))
+        changed = verdicts.select("invoice_id").distinct()
+        return {"verdicts": verdicts,
+                "balances": invoice_balances_from_verdicts(t, verdicts).join(changed, "invoice_id", "left_semi")}
     return recompute
 
 
-def _run_payments(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files: int | None,
-                  with_balances: bool) -> None:
-    t = Snapshot(spark, source)
+def _run_payments(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files: int | None) -> None:
     feed = read_table_stream(spark, source, "field_requests", max_files).filter(F.col("kind") == "payment")
-    verdicts = os.path.join(out_root, "verdicts")
-    judge = _store_and_recompute(t, os.path.join(out_root, "events"), verdicts, _payment_recompute(t))
-
-    def body(batch: DataFrame, epoch: int) -> None:
-        judge(batch, epoch)
-        if with_balances:
-            judged = spark.read.schema(PAYMENT_SCHEMA).parquet(dict(complete_epochs(spark, verdicts))[epoch])
-            changed = judged.select("invoice_id").distinct()
-            balances = invoice_balances_from_verdicts(t, judged).join(changed, "invoice_id", "left_semi")
-            write_epoch(balances, os.path.join(out_root, "balances"), epoch)
-
+    body = _store_and_recompute(out_root, _payment_recompute(Snapshot(spark, source)))
     run_available(feed.writeStream.foreachBatch(body), checkpoint)
 
 
@@ -220,7 +227,7 @@ def stream_payments(spark: SparkSession, source: str, out_root: str, checkpoint:
                     max_files: int | None = None) -> DataFrame:
     """Apply the live payment feed: verdicts of the connected payment groups a
     batch touches are recomputed from the whole feed in (ts, request_id) order."""
-    _run_payments(spark, source, out_root, checkpoint, max_files, with_balances=False)
+    _run_payments(spark, source, out_root, checkpoint, max_files)
     return read_payment_verdicts(spark, out_root)
 
 
@@ -254,7 +261,7 @@ def stream_invoice_balances(spark: SparkSession, source: str, out_root: str, che
     Each batch writes the new balance of every invoice in the payment groups
     that it touched, also where a late row took an acceptance back.
     """
-    _run_payments(spark, source, out_root, checkpoint, max_files, with_balances=True)
+    _run_payments(spark, source, out_root, checkpoint, max_files)
     return read_invoice_balances(Snapshot(spark, source), out_root)
 
 

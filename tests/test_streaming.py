@@ -70,11 +70,19 @@ def test_stream_parse_requests_equals_batch(spark, scale):
 def test_stream_visit_sessions_equals_batch(spark):
     scale = "sf0.001"
     folder, chunks = staged_source(scale, "field_requests", "logged_at")
-    got = run_in_two_sessions(folder, "field_requests", chunks, lambda f, o, c: streams.stream_visit_sessions(
-        spark, f, o, c, max_files=1))
+    sinks = []
+
+    def job(source, out, checkpoint):
+        sinks.append(out)
+        return streams.stream_visit_sessions(spark, source, out, checkpoint, max_files=1)
+
+    got = run_in_two_sessions(folder, "field_requests", chunks, job)
     t = Snapshot(spark, data_dir(scale))
-    want = field.visit_sessions(rq.parse_kinds(t["field_requests"], ["visit_checkin", "visit_checkout"]), t)
+    events = field.session_events(rq.parse_kinds(t["field_requests"], ["visit_checkin", "visit_checkout"]), t)
+    want = field.visit_sessions(rq.parse_kinds(t["field_requests"], ["visit_checkin"]), t, events=events)
     assert rows_of_spark(got) == rows_of_spark(want)
+    verdicts = streams.read_visit_verdicts(spark, sinks[-1])
+    assert rows_of_spark(verdicts) == rows_of_spark(events.select(*verdicts.columns))
 
 
 def test_stream_payments_equals_batch(spark):
