@@ -233,7 +233,9 @@ def attendance_checkout(spark: SparkSession, source: str) -> DataFrame:
 
 def attendance_status(spark: SparkSession, source: str, day: dt.date = BOARD_DAY) -> DataFrame:
     t = _snap(spark, source)
-    return field.attendance_status(_requests(t, "attendance_checkin", "attendance_checkout"), t, day)
+    log = t["field_requests"].filter(Period(day, day).stamps("ts"))
+    return field.attendance_status(materialize(requests.parse_kinds(
+        log, ("attendance_checkin", "attendance_checkout"))), t, day)
 
 
 def admit_plan_calls(spark: SparkSession, source: str) -> DataFrame:

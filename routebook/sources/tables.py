@@ -9,6 +9,7 @@ prunes columns and pushes filters into the Parquet scan of each query.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +91,8 @@ def scan_domain_tables(spark: SparkSession, source: str) -> DataFrame:
 
     Each table is read through its declared schema; the result lists, per
     table, the declared column count, how many columns the stored file lacks
-    (filled with their defaults) and the number of rows read.
+    (filled with their defaults), the number of rows read and how many of their
+    values are not NULL, for which every column is read in its declared type.
     """
     rows = []
     for name in SNAPSHOT_TABLES:
@@ -99,11 +101,12 @@ def scan_domain_tables(spark: SparkSession, source: str) -> DataFrame:
         declared = declared_schema(name)
         missing = [f.name for f in declared.fields if f.name not in stored]
         df = scan_table(spark, source, name)
-        rows.append(df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
+        filled = reduce(lambda a, b: a + b, [F.count(c) for c in df.columns])
+        rows.append(df.agg(F.count(F.lit(1)).alias("row_count"), filled.alias("filled_values"))
                     .select(F.lit(name).alias("table_name"),
                             F.lit(len(declared.fields)).alias("declared_columns"),
                             F.lit(len(missing)).alias("defaulted_columns"),
-                            F.col("row_count")))
+                            "row_count", "filled_values"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
