@@ -20,17 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
-from routebook.llm.common import staged, table
+from routebook.llm.common import compressed, numbers, packed, staged, table, text_pieces, unpacked
 
 LENGTH = 50
 GRAM = 20
 BUCKET_BYTES = 6 << 20
-PIECE_BYTES = 1 << 20
 HELD = 800_000
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -80,22 +77,6 @@ def neighbourhoods(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]
     return gram[low[first].astype(np.int64)], _join(whole[first], whole[first + sizes - 1] + sizes.astype(np.uint64)), first, sizes
 
 
-def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers starts[0], starts[0] + 1, ... of every run, one run after the other."""
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns with equal bytes of all values side by side, which compresses well."""
-    planes = [c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
-
-
-def _unpack(data: bytes, columns: int) -> list[np.ndarray]:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(columns, 8, -1)
-    return [np.ascontiguousarray(p.T).view(np.uint64).reshape(-1) for p in planes]
-
-
 def _first_documents(begin: np.ndarray, around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort suffixes by how they begin and resolve ties.
 
@@ -135,7 +116,7 @@ def _dealt(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pd.Dat
     begin, around, doc, span = begin[order], around[order], doc[order], span[order]
     home = ((begin >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(home, prepend=-1))
-    rows = [(int(home[a]), _pack(begin[a:b], around[a:b], doc[a:b], span[a:b])) for a, b in zip(edges, np.append(edges[1:], len(home)))]
+    rows = [(int(home[a]), packed(begin[a:b], around[a:b], doc[a:b], span[a:b])) for a, b in zip(edges, np.append(edges[1:], len(home)))]
     yield pd.DataFrame({"bucket": [r[0] for r in rows], "doc_id": 0, "span": 0, "data": [r[1] for r in rows]})
 
 
@@ -145,7 +126,7 @@ FOUND = "doc_id long, span long, unsettled boolean"
 
 def _settle(bucket: pd.DataFrame) -> pd.DataFrame:
     """Sort one bucket: spans that an earlier document has, and those that begin like others but in another neighbourhood."""
-    begin, around, doc, span = (np.concatenate(x) for x in zip(*[_unpack(data, 4) for data in bucket["data"]]))
+    begin, around, doc, span = (np.concatenate(x) for x in zip(*[unpacked(data, 4) for data in bucket["data"]]))
     doc, span = doc.view(np.int64), span.view(np.int64)
     order, first, mixed = _first_documents(begin, around, doc)
     later = doc[order] > first
@@ -159,29 +140,12 @@ def _shared(dealt: DataFrame) -> DataFrame:
     return dealt.filter("bucket >= 0").select("bucket", "data").groupBy("bucket").applyInPandas(_settle, FOUND).unionByName(settled)
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
-    """Rows with about PIECE_BYTES of text, their bytes end to end, and where each text ends."""
-    unpack = zstandard.ZstdDecompressor()
-    for batch in batches:
-        # Packed texts hold about three times their length.
-        sizes = batch["text"].map(lambda t: 3 * len(t) if isinstance(t, bytes) else len(t or ""))
-        for _, rows in batch.groupby(sizes.cumsum() // PIECE_BYTES, sort=False):
-            texts = [unpack.decompress(t) if isinstance(t, bytes) else (t or "").encode() for t in rows["text"]]
-            yield rows, np.frombuffer(b"".join(texts), np.uint8), np.cumsum(list(map(len, texts)))
-
-
-@F.pandas_udf(BinaryType())
-def _compressed(texts: pd.Series) -> pd.Series:
-    pack = zstandard.ZstdCompressor(level=1)
-    return texts.map(lambda t: pack.compress((t or "").encode()))
-
-
 def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
     """(doc_id, span) for strings of LENGTH bytes that also start in a document with a smaller id; a span holds start << 32 | number of starts."""
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
-        for rows, data, ends in _pieces(batches):
+        for rows, data, ends in text_pieces(batches):
             if len(data) < LENGTH:
                 continue
             begin, around, first, sizes = neighbourhoods(data, ends)
@@ -197,7 +161,7 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
 
     def one_by_one(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
-        for rows, data, ends in _pieces(batches):
+        for rows, data, ends in text_pieces(batches):
             if len(data) < LENGTH:
                 continue
             lists = [np.asarray(x, np.int64) for x in rows["spans"]]
@@ -207,9 +171,9 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
             # Only the bytes of these spans are looked at, each span on its own.
             regions = sizes + LENGTH - 1
             shift = np.repeat(np.concatenate([[0], ends[:-1]]), counts)
-            _, whole = string_hashes(data[_runs(starts + shift, regions)])
-            value = whole[_runs(np.cumsum(regions) - regions, sizes)]
-            at, owner = _runs(starts, sizes), np.repeat(np.repeat(rows["doc_id"].to_numpy(np.int64), counts), sizes)
+            _, whole = string_hashes(data[numbers(starts + shift, regions)])
+            value = whole[numbers(np.cumsum(regions) - regions, sizes)]
+            at, owner = numbers(starts, sizes), np.repeat(np.repeat(rows["doc_id"].to_numpy(np.int64), counts), sizes)
             # The whole hash decides: its high part deals and sorts, its low part follows as the neighbourhood.
             parts.append((value, value << np.uint64(16), owner, at << 32 | 1))
             held += len(at)
@@ -221,7 +185,7 @@ def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
 
     found = staged(_shared(docs.select("doc_id", "text").mapInPandas(sample, DEALT)), "suffixes")
     wanted = found.filter("unsettled").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-    texts = docs.select("doc_id", _compressed("text").alias("text")).join(wanted, "doc_id")
+    texts = docs.select("doc_id", compressed("text").alias("text")).join(wanted, "doc_id")
     more = _shared(texts.mapInPandas(one_by_one, DEALT))
     return found.filter("NOT unsettled").unionByName(more.filter("NOT unsettled")).select("doc_id", "span")
 
@@ -243,10 +207,10 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
             "own", F.when(F.col("key").isNull() | (F.col("key") == F.xxhash64("text")), F.col("doc_id"))).drop("key")
     ordered = rows.filter("own IS NOT NULL").select("doc_id", "text")
     spans = repeated_strings(ordered, buckets).groupBy("doc_id").agg(F.collect_list("span").alias("spans")).withColumnRenamed("doc_id", "own")
-    texts = rows.select("doc_id", "own", _compressed("text").alias("text")).join(spans, "own", "left")
+    texts = rows.select("doc_id", "own", compressed("text").alias("text")).join(spans, "own", "left")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, data, ends in _pieces(batches):
+        for rows, data, ends in text_pieces(batches):
             starts = np.concatenate([[0], ends[:-1]])
             done = []
             for start, end, spans in zip(starts, ends, rows["spans"]):
