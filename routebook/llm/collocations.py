@@ -13,7 +13,7 @@ from __future__ import annotations
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routebook.llm.common import staged, table
@@ -22,16 +22,32 @@ LEAST_COUNT = 30
 LONGEST = 4
 COVERED_PERCENT = 80
 TOP = 2000
+# Rows of a table of ids that every executor can hold: some 100 MB.
+SMALL = 1_000_000
 ENDS = ".,;:!?\n\x0b\x0c\r"
 
 
-def word_occurrences(docs: DataFrame) -> DataFrame:
-    """Every word of every text as (lang, row, pos, word), in lower case (A-Z only)."""
-    plain = F.translate("text", ascii_uppercase + ENDS + "\t", ascii_lowercase + "\n" * len(ENDS) + " ")
-    words = F.split(F.regexp_replace(plain, "\n+", " \n "), " +")
-    return (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("row"))
-            .select("lang", "row", F.posexplode(words).alias("pos", "word"))
-            .filter("word NOT IN ('', '\n')"))
+def _texts_as_words(docs: DataFrame) -> DataFrame:
+    """Each text as (lang, row, words): its words as written, with a line break between pieces."""
+    pieces = F.regexp_replace("text", f"[{ENDS}]+", " \n ")
+    return docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.monotonically_increasing_id().alias("row"),
+                       F.split(pieces, "[ \t]+").alias("words"))
+
+
+def _is_word(name: str) -> Column:
+    return ~F.col(name).isin("", "\n")
+
+
+def _word_pairs(texts: DataFrame) -> DataFrame:
+    """Every word with the one behind it in its piece: (lang, row, pos, word, next). Words of a text are in order, so this takes no join."""
+    ahead = F.expr("slice(words, 2, size(words))").alias("next")
+    return (texts.select("lang", "row", F.posexplode(F.arrays_zip("words", ahead)).alias("pos", "w"))
+            .select("lang", "row", "pos", F.col("w.words").alias("word"), "w.next").filter(_is_word("word") & _is_word("next")))
+
+
+def _codes(frame: DataFrame) -> DataFrame:
+    """A stored table of ids, sent to every executor if it is small; otherwise Spark sorts and merges both sides."""
+    return F.broadcast(frame) if frame.count() <= SMALL else frame
 
 
 def _neighbours(occurrences: DataFrame, label: str) -> DataFrame:
@@ -48,16 +64,21 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: i
     i + 1 words of a phrase; ``longer`` is the highest count of a phrase with one
     word more around it.
     """
-    words = word_occurrences(docs)
-    counted = staged(words.groupBy("lang", "word").agg(F.count("*").alias("a")), "words")
+    texts = _texts_as_words(docs)
+    written = staged(texts.select("lang", F.explode("words").alias("written")).filter(_is_word("written"))
+                     .groupBy("lang", "written").agg(F.count("*").alias("a"))
+                     .withColumn("word", F.translate("written", ascii_uppercase, ascii_lowercase)), "words")
+    counted = written.groupBy("lang", "word").agg(F.sum("a").alias("a"))
     number = F.monotonically_increasing_id().alias("id")
     found = [staged(counted.filter(F.col("a") >= least_count).select(
         number, "lang", F.col("word").alias("phrase"), F.col("word").alias("last_word"), "a", F.lit(1).alias("length"),
         F.array("a").alias("counts_before"), F.array("a").alias("counts_after"),
         F.lit(None).cast("long").alias("head"), F.lit(None).cast("long").alias("tail")), "phrases-1")]
-    kept = words.join(found[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
+    codes = _codes(staged(written.join(found[0].select("lang", F.col("phrase").alias("word"), "id"), ["lang", "word"])
+                          .select("lang", "written", "id"), "word-codes"))
+    pairs = (_word_pairs(texts).join(codes.withColumnsRenamed({"written": "word", "id": "head"}), ["lang", "word"])
+             .join(codes.withColumnsRenamed({"written": "next", "id": "tail"}), ["lang", "next"]).select("row", "pos", "head", "tail"))
     for length in range(2, longest + 1):
-        pairs = _neighbours(kept, f"occurrences-{length}")
         often = pairs.groupBy("head", "tail").agg(F.count("*").alias("a")).filter(F.col("a") >= least_count)
         begin = found[-1].select(F.col("id").alias("head"), "lang", F.col("phrase").alias("begin"), "counts_before")
         end = found[-1].select(F.col("id").alias("tail"), "last_word", "counts_after")
@@ -65,13 +86,13 @@ def frequent_phrases(docs: DataFrame, least_count: int = LEAST_COUNT, longest: i
             number, "lang", F.concat_ws(" ", "begin", "last_word").alias("phrase"), "last_word", "a", F.lit(length).alias("length"),
             F.concat("counts_before", F.array("a")).alias("counts_before"),
             F.concat("counts_after", F.array("a")).alias("counts_after"), "head", "tail"), f"phrases-{length}"))
-        kept = pairs.join(found[-1].select("head", "tail", "id"), ["head", "tail"])
+        if length < longest:
+            pairs = _neighbours(pairs.join(_codes(found[-1].select("head", "tail", "id")), ["head", "tail"]), f"occurrences-{length}")
     longer = reduce(DataFrame.unionByName, [
-        phrases.select(F.lit(k + 1).alias("length"), F.col(side).alias("id"), "a") for k, phrases in enumerate(found) if k for side in ("head", "tail")])
+        phrases.select(F.lit(k).alias("length"), F.col(side).alias("id"), "a") for k, phrases in enumerate(found) if k for side in ("head", "tail")])
     longer = longer.groupBy("length", "id").agg(F.max("a").alias("longer"))
-    every = reduce(DataFrame.unionByName, found).join(
-        longer.withColumn("length", F.col("length") - 1), ["length", "id"], "left").drop("id", "head", "tail", "last_word")
-    return every, counted.groupBy("lang").agg(F.sum("a").alias("n"))
+    every = reduce(DataFrame.unionByName, found).join(longer, ["length", "id"], "left").drop("id", "head", "tail", "last_word")
+    return every, written.groupBy("lang").agg(F.sum("a").alias("n"))
 
 
 def collocations(docs: DataFrame, least_count: int = LEAST_COUNT, longest: int = LONGEST, top: int = TOP) -> DataFrame:

@@ -28,8 +28,8 @@ from routebook.llm.common import compressed, numbers, packed, table, text_pieces
 WINDOW = 13
 GROUP = 6
 # Windows that a task holds before it deals them, and text behind each bucket.
-HELD = 1_000_000
-BUCKET_BYTES = 8 << 20
+HELD = 500_000
+BUCKET_BYTES = 4 << 20
 BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTES = np.random.default_rng(12).integers(1, 2**64, 256, dtype=np.uint64)
 _BASES = 0x9E3779B97F4A7C13, 0xD1342543DE82EF93
