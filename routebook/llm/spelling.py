@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from routebook.llm.common import staged
 
-NOT_LETTERS = "[^A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 LEAST_LENGTH = 7
 LEAST_COUNT = 2
 DOMINANCE = 10
@@ -42,7 +42,8 @@ _MASK_OF = np.uint64(1) << (np.arange(256, dtype=np.uint64) % np.uint64(61))
 
 def word_counts(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
     """Words of enough letters that occur often enough in all texts, in lower case (A-Z only), as (word, n)."""
-    words = docs.select(F.explode(F.split("text", NOT_LETTERS)).alias("word")).filter(F.length("word") >= least_length)
+    long = F.lit(f"{LETTER}{{{least_length},}}")
+    words = docs.select(F.explode(F.regexp_extract_all("text", long, F.lit(0))).alias("word"))
     written = words.groupBy("word").agg(F.count("*").alias("n"))
     return (written.groupBy(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).agg(F.sum("n").alias("n"))
             .filter(F.col("n") >= least_count))
