@@ -512,6 +512,19 @@ def order_to_cash_replay(spark: SparkSession, source: str, out_dir: str | None =
     return replay.order_to_cash_replay(replay.parsed_log(t), t, out_dir)
 
 
+def replay_order_book(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the whole request log, write the next snapshot and show where every order then stands."""
+    out_dir = out_dir or scratch_path(spark, "next-snapshot")
+    order_to_cash_replay(spark, source, out_dir)
+    return replay.order_book(Snapshot(spark, out_dir))
+
+
+def replay_stock_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """Every stock movement that the request log posts when all kinds of requests draw on one stock."""
+    t = _snap(spark, source)
+    return replay.stock_ledger(replay.parsed_log(t), t)
+
+
 def merge_changes(spark: SparkSession, source: str) -> DataFrame:
     """Apply snapshot repairs through the merge modes and report the row counts."""
     return replay.apply_snapshot_changes(_snap(spark, source))

@@ -1,11 +1,12 @@
 """Replays of the request log against a snapshot.
 
-``order_to_cash_replay`` runs every request job (attendance, call plans,
+``order_to_cash_replay`` runs every kind of request (attendance, call plans,
 visits, orders, approvals, stock, deliveries, returns, invoices, payments,
-settlements, master data) over one parse of the log. It writes the next
-snapshot, with the rows that accepted requests add or change, and returns all
-verdicts in one table. Each job judges its requests as it does alone: on the
-snapshot and on what it accepted earlier itself.
+settlements, master data) over one parse of the log. Requests about orders and
+stock see what earlier ones of every kind did. It writes the next snapshot, with
+the rows that accepted requests add or change, and returns all verdicts in one
+table. ``order_book`` and ``stock_ledger`` show where the same replay leaves
+every order, and the stock movements that it posts.
 
 ``apply_snapshot_changes`` shows the merge modes on the snapshot itself:
 repair SALE movements for committed reservations are appended, invoice paid
@@ -21,19 +22,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routebook.operators import (checks, field, finance, fulfilment_requests, inventory, master, orders, payments,
-                                 records, stock_requests)
+from routebook.operators import (checks, field, finance, inventory, master, orders, payments,
+                                 records, shared_state)
 from routebook.operators.merge import merge_changes
 from routebook.operators.rules import materialize
 from routebook.sources import requests as rq
 from routebook.session import scratch_path
-from routebook.sources.tables import Snapshot
+from routebook.sources.tables import Snapshot, conform
 
-def judge_requests(parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
-    """The full result of every request job, by request kind, each worked out once.
+
+def judge_requests(parsed: DataFrame, t: Snapshot) -> tuple[dict[str, DataFrame], Snapshot]:
+    """The full result of every kind of request, each worked out once, and the snapshot with what the requests add to it so far.
 
     Check-ins and checkouts of visits share the result ``visits``; ``orders``
-    holds the orders that admitted requests make.
+    holds the orders that admitted requests make and ``movements`` the stock
+    movements posted. The snapshot has the new orders, deliveries and invoices.
     """
     done: dict[str, DataFrame] = {}
 
@@ -47,47 +50,68 @@ def judge_requests(parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
     done["visits"] = field.session_events(parsed, t)
     admitted = keep("order_create", orders.admit_orders(parsed, t, done["visits"]))
     taken = keep("orders", orders.take_orders(parsed, t, admitted))
-    keep("order_approve", orders.approve_orders(parsed, t, taken))
-    paid = keep("payment", payments.payment_verdicts(parsed, t))
+    approved = keep("order_approve", orders.approve_orders(parsed, t, taken))
+
+    priced = orders.price_order_lines(parsed, t, admitted)
+    then = _with_rows(t, "order_headers", records.orders(taken, parsed))
+    then = _with_rows(then, "order_items", records.order_lines(priced, taken))
+    shared, done["movements"] = shared_state.judge_together(parsed, then, approved)
+    done |= shared
+    then = _with_rows(then, "deliveries", records.deliveries(done["delivery"], parsed, then))
+    then = _with_rows(then, "invoices", records.invoices(done["invoice"], parsed, then))
+
+    paid = keep("payment", payments.payment_verdicts(_payable(parsed, done["invoice"]), then))
     settled = keep("settlement", payments.settle_cash(parsed, t, paid))
     keep("settlement_decision", payments.decide_settlements(parsed, t, settled))
     for kind, job in {
-        "stock_reserve": stock_requests.reserve_stock, "stock_commit": stock_requests.commit_stock,
-        "stock_movement": stock_requests.post_stock_movements, "loading": stock_requests.post_loadings,
-        "delivery": fulfilment_requests.create_deliveries, "return": fulfilment_requests.post_returns,
-        "invoice": fulfilment_requests.create_invoices, "area_create": master.ingest_areas,
-        "product_create": master.ingest_products, "rep_create": master.ingest_reps,
+        "area_create": master.ingest_areas, "product_create": master.ingest_products, "rep_create": master.ingest_reps,
         "outlet_create": master.ingest_outlets, "master_deactivate": master.deactivate_master,
     }.items():
         keep(kind, job(parsed, t))
-    return done
+    return done, then
+
+
+def _with_rows(t: Snapshot, name: str, rows: DataFrame) -> Snapshot:
+    return t.override(name, materialize(t[name].unionByName(rows)))
+
+
+def _payable(parsed: DataFrame, invoiced: DataFrame) -> DataFrame:
+    """The log, in which payments that come before their invoice name none."""
+    made = invoiced.filter("accepted").select("request_id").join(parsed.select("request_id", "ts"), "request_id").select(
+        F.col("request_id").alias("made_id"), F.col("ts").alias("made_ts"))
+    early = (rq.of_kind(parsed, "payment").select("request_id", "ts", rq.integer("invoice_id").alias("made_id")).join(made, "made_id")
+             .filter(F.struct("made_ts", "made_id") > F.struct("ts", "request_id")).select("request_id", F.lit(True).alias("early")))
+    rest = F.map_filter("fields", lambda key, _: key != "invoice_id")
+    return parsed.join(early, "request_id", "left").withColumn("fields", F.when(F.col("early"), rest).otherwise(F.col("fields"))).drop("early")
 
 
 def verdicts(judged: dict[str, DataFrame]) -> DataFrame:
     """One row per request: its kind, whether it was accepted and the first rule that it failed."""
     parts = [judged["visits"].select("request_id", F.concat(F.lit("visit_"), "kind").alias("kind"), "accepted", "reason")]
     parts += [result.select("request_id", F.lit(kind).alias("kind"), "accepted", "reason")
-              for kind, result in judged.items() if kind not in ("visits", "orders")]
+              for kind, result in judged.items() if kind not in ("visits", "orders", "movements")]
     return reduce(DataFrame.unionByName, parts)
 
 
-def next_snapshot(judged: dict[str, DataFrame], parsed: DataFrame, t: Snapshot) -> dict[str, DataFrame]:
-    """All snapshot tables with the rows that accepted requests add or change."""
-    events, taken, closed = judged["visits"], judged["orders"], judged["master_deactivate"]
-    priced = orders.price_order_lines(parsed, t, judged["order_create"])
+def orders_after(judged: dict[str, DataFrame], parsed: DataFrame, then: Snapshot) -> DataFrame:
+    """All order headers with their approvals, reservations and commits."""
+    approved = merge_changes(then["order_headers"], records.order_approvals(judged["order_approve"]), ["id"], "update")
+    commits = records.accepted(judged["stock_commit"], parsed).select(
+        F.col("order_id").alias("id"), F.col("ts").alias("committed_at"))
+    return records.with_stock_changes(approved, records.reservations(judged["stock_reserve"], parsed, then), commits)
 
-    def added(name: str, *rows: DataFrame) -> DataFrame:
-        return reduce(DataFrame.unionByName, rows, t[name])
+
+def next_snapshot(judged: dict[str, DataFrame], parsed: DataFrame, t: Snapshot, then: Snapshot) -> dict[str, DataFrame]:
+    """All snapshot tables with the rows that accepted requests add or change."""
+    events, closed = judged["visits"], judged["master_deactivate"]
 
     def master_table(name: str, kind: str) -> DataFrame:
-        return merge_changes(added(name, records.master_rows(judged[kind], name)), records.deactivated(closed, name),
+        return merge_changes(t[name].unionByName(records.master_rows(judged[kind], name)), records.deactivated(closed, name),
                              ["id"], "update")
 
     staff = merge_changes(t["staff"], records.rep_profiles(judged["rep_create"]), ["id"], "update")
-    headers = merge_changes(added("order_headers", records.orders(taken, parsed)),
-                            records.order_approvals(judged["order_approve"]), ["id"], "update")
-    commits = records.accepted(judged["stock_commit"], parsed).select(
-        F.col("order_id").alias("id"), F.col("ts").alias("committed_at"))
+    visits = t["visits"].unionByName(records.visits(field.visit_sessions(parsed, t, events=events), parsed))
+    moved = conform(records.posted_movements(judged["movements"], judged, parsed), "stock_movements")
     return {
         "areas": master_table("areas", "area_create"),
         "products": master_table("products", "product_create"),
@@ -95,32 +119,50 @@ def next_snapshot(judged: dict[str, DataFrame], parsed: DataFrame, t: Snapshot)
         "staff": merge_changes(staff, records.deactivated(closed, "sales", "sales_id", "rep_active"), ["sales_id"],
                                "update"),
         "stock_locations": t["stock_locations"],
-        "visits": merge_changes(
-            added("visits", records.visits(field.visit_sessions(parsed, t, events=events), parsed)),
-            records.visit_checkouts(events, parsed), ["id"], "update"),
-        "order_headers": records.with_stock_changes(
-            headers, records.reservations(judged["stock_reserve"], parsed, t), commits),
-        "order_items": added("order_items", records.order_lines(priced, taken)),
-        "stock_movements": added("stock_movements", records.manual_movements(judged["stock_movement"], parsed),
-                                 records.loading_movements(judged["loading"], parsed),
-                                 records.sale_movements(judged["stock_commit"], parsed, t),
-                                 records.return_movements(judged["return"], parsed)),
-        "deliveries": records.with_returns(
-            added("deliveries", records.deliveries(judged["delivery"], parsed, t)),
-            records.returns(judged["return"], parsed)),
-        "invoices": records.with_payments(added("invoices", records.invoices(judged["invoice"], parsed, t)),
-                                          records.payments(judged["payment"])),
+        "visits": merge_changes(visits, records.visit_checkouts(events, parsed), ["id"], "update"),
+        "order_headers": orders_after(judged, parsed, then),
+        "order_items": then["order_items"],
+        "stock_movements": t["stock_movements"].unionByName(moved),
+        "deliveries": records.with_returns(then["deliveries"], records.returns(judged["return"], parsed)),
+        "invoices": records.with_payments(then["invoices"], records.payments(judged["payment"])),
     }
 
 
 def order_to_cash_replay(parsed: DataFrame, t: Snapshot, out_dir: str) -> DataFrame:
     """Judge the whole log, write the next snapshot's tables to a new folder and return all verdicts."""
-    judged = judge_requests(parsed, t)
-    for name, table in next_snapshot(judged, parsed, t).items():
+    judged, then = judge_requests(parsed, t)
+    for name, table in next_snapshot(judged, parsed, t, then).items():
         table.write.parquet(os.path.join(out_dir, f"{name}.parquet"))
     return verdicts(judged)
 
 
+def order_book(t: Snapshot) -> DataFrame:
+    """Where every order of a snapshot stands: reserved, committed, delivered, returned, invoiced and paid."""
+    qty, money = "decimal(25,3)", "decimal(25,2)"
+    total = lambda items, kind: F.aggregate(items, F.lit(0).cast(kind), lambda n, x: (n + x).cast(kind))
+    held = lambda status: total(F.transform(F.filter("reservations", lambda r: r["status"] == status), lambda r: r["qty"]), qty)
+    posted = F.flatten(F.transform(F.filter("returns", lambda r: (r["status"] == "POSTED") & r["lines"].isNotNull()), lambda r: r["lines"]))
+    delivered = t["deliveries"].filter("status = 'DELIVERED'").select(
+        F.col("order_id"), total(F.transform("lines", lambda x: x["qty"]), qty).alias("delivered"),
+        total(F.transform(posted, lambda x: x["qty"]), qty).alias("returned"))
+    billed = t["invoices"].filter("status != 'VOID'").join(t["deliveries"].select(F.col("id").alias("delivery_id"), "order_id"), "delivery_id")
+    sums = delivered.groupBy("order_id").agg(F.sum("delivered").alias("delivered"), F.sum("returned").alias("returned"))
+    bills = billed.groupBy("order_id").agg(F.sum("grand_total").alias("invoiced"), F.sum("paid_total").alias("paid"))
+    or_none = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind)
+    return (t["order_headers"].select(F.col("id").alias("order_id"), "status", "grand_total", held("RESERVED").alias("reserved_qty"),
+                                      held("COMMITTED").alias("committed_qty"))
+            .join(sums, "order_id", "left").join(bills, "order_id", "left")
+            .select("order_id", "status", "grand_total", "reserved_qty", "committed_qty", or_none("delivered", qty).alias("delivered_qty"),
+                    or_none("returned", qty).alias("returned_qty"), or_none("invoiced", money).alias("invoiced"), or_none("paid", money).alias("paid")))
+
+
+def stock_ledger(parsed: DataFrame, t: Snapshot) -> DataFrame:
+    """The stock movements that the log's accepted requests post."""
+    judged, _ = judge_requests(parsed, t)
+    return records.posted_movements(judged["movements"], judged, parsed).select(
+        "request_id", "movement_type", "product_id", "from_location_id", "to_location_id", "reference_type", "reference_id", "qty", "created_at")
+
+
 def apply_snapshot_changes(t: Snapshot) -> DataFrame:
     """Apply repairs to the snapshot with the merge modes and report, per
     table and mode, the rows before and after and the rows changed."""
