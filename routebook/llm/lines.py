@@ -75,7 +75,9 @@ def repeated_runs(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
                  .join(first, [*KEY, "start"]).join(last, [*KEY, "tail"]))
         same = ["n", "first_half", "last_half"]
         origin = named.groupBy(*same).agg(F.min(_at("start")).alias("origin"), F.max(_at("start")).alias("latest")).filter("origin != latest")
-        later = named.join(origin, same).filter(_at("start") != F.col("origin")).select(*KEY, "start", (F.col("start") + F.col("n")).alias("end"))
+        # Written for each span, so that no plan holds the lookups of all of them.
+        later = staged(named.join(origin, same).filter(_at("start") != F.col("origin"))
+                       .select(*KEY, "start", (F.col("start") + F.col("n")).alias("end")), "line-runs")
         found = later if found is None else found.unionByName(later)
         if 2 * span <= longest:
             ahead = ranks.select(*KEY, (F.col("line") - span).alias("line"), F.col("rank").alias("next_rank"))
