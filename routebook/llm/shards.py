@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routebook.llm.common import staged, table
+from routebook.session import scratch_path
 
 SHARDS = 8
 BUCKET_BYTES = 16 << 20
@@ -26,12 +27,14 @@ def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
 
 
 def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """Write rows to shards in random order and return them as (row, shard, slot).
+    """Write rows to shards in random order, a folder for each, and return them as (row, shard, slot).
 
     ``row`` holds all columns of ``docs``, which needs ``doc_id`` and ``text``;
     ``slot`` counts the rows of a shard from 0 without gaps. Rows with equal
     or null ids share a shard but are spread over its buckets. ``docs`` should
-    be a stored table: rows are told apart by their place in it.
+    be a stored table: rows are told apart by their place in it. Shards follow
+    from ids alone; the order follows from the seed, the table's files and
+    ``spark.sql.shuffle.partitions``.
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(100))).first()[0] or 0
@@ -41,16 +44,18 @@ def shuffled_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0, bucket
     dealt = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")).select(
         "row", "place", shard_of(F.col("row.doc_id"), shards, seed).alias("shard"),
         F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(buckets)).alias("bucket"))
-    # Sorted by place first, a bucket's order depends on the seed and not on which task's rows arrived first.
-    mixed = (dealt.repartition("shard", "bucket").groupBy("shard", "bucket")
-             .agg(F.shuffle(F.array_sort(F.collect_list(F.struct("place", "row"))), F.lit(seed)).alias("rows"))
-             .select("shard", "bucket", F.posexplode("rows").alias("at", "r"))
-             .select("shard", "bucket", "at", "r.row"))
-    written = staged(mixed, "shards")
+    # Rows are counted before they move, so a bucket knows its first slot when it is written.
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = written.groupBy("shard", "bucket").count().select(
-        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    return written.join(starts, ["shard", "bucket"]).select("row", "shard", (F.col("start") + F.col("at")).alias("slot"))
+    starts = staged(dealt.groupBy("shard", "bucket").count().select(
+        "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")), "shard-starts")
+    # Sorted by place first, a bucket's order does not depend on which task's rows arrived first.
+    mixed = (dealt.groupBy("shard", "bucket")
+             .agg(F.shuffle(F.array_sort(F.collect_list(F.struct("place", "row"))), F.lit(seed)).alias("rows"))
+             .join(starts, ["shard", "bucket"]).select("shard", "start", F.posexplode("rows").alias("at", "r"))
+             .select("r.row", (F.col("start") + F.col("at")).alias("slot"), "shard"))
+    path = scratch_path(spark, "shards")
+    mixed.write.partitionBy("shard").parquet(path)
+    return spark.read.schema(mixed.schema).parquet(path).select("row", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
