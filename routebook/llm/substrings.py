@@ -100,27 +100,28 @@ def _first_documents(begin: np.ndarray, around: np.ndarray, doc: np.ndarray) ->
 
 
 def _dealt(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pd.DataFrame]:
-    """Rows for a task's suffixes: one packed row for each bucket, and one for each run that an earlier document of the task settles."""
+    """One packed row for each bucket of a task's suffixes; the first also has the runs that an earlier document of the task settles."""
     begin, around, doc, span = (np.concatenate(x) for x in zip(*parts))
     begin, around = begin & _HIGH, around & _HIGH
     order, first, _ = _first_documents(begin, around, doc)
     later = doc[order] > first
     settled = order[later]
     owner, starts, sizes = doc[settled], span[settled] >> 32, span[settled] & 0xFFFFFFFF
+    runs = None
     if len(owner):
         line = np.lexsort((starts, owner))
         owner, starts, sizes = owner[line], starts[line], sizes[line]
         new = np.append(True, (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + sizes[:-1]))
-        yield pd.DataFrame({"bucket": -1, "doc_id": owner[new], "span": starts[new] << 32 | np.add.reduceat(sizes, np.flatnonzero(new)), "data": None})
+        runs = packed(owner[new], starts[new] << 32 | np.add.reduceat(sizes, np.flatnonzero(new)))
     order = order[~later]
     begin, around, doc, span = begin[order], around[order], doc[order], span[order]
     home = ((begin >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(home, prepend=-1))
     rows = [(int(home[a]), packed(begin[a:b], around[a:b], doc[a:b], span[a:b])) for a, b in zip(edges, np.append(edges[1:], len(home)))]
-    yield pd.DataFrame({"bucket": [r[0] for r in rows], "doc_id": 0, "span": 0, "data": [r[1] for r in rows]})
+    yield pd.DataFrame({"bucket": [r[0] for r in rows], "data": [r[1] for r in rows], "settled": [runs] + [None] * (len(rows) - 1)})
 
 
-DEALT = "bucket long, doc_id long, span long, data binary"
+DEALT = "bucket long, data binary, settled binary"
 FOUND = "doc_id long, span long, unsettled boolean"
 
 
@@ -131,13 +132,14 @@ def _settle(bucket: pd.DataFrame) -> pd.DataFrame:
     order, first, mixed = _first_documents(begin, around, doc)
     later = doc[order] > first
     some = later | mixed
-    return pd.DataFrame({"doc_id": doc[order[some]], "span": span[order[some]], "unsettled": ~later[some]})
+    known = [unpacked(runs, 2) for runs in bucket["settled"] if runs is not None]
+    parts = [(doc[order[some]], span[order[some]], ~later[some])] + [(d.view(np.int64), s.view(np.int64), np.zeros(len(d), bool)) for d, s in known]
+    return pd.DataFrame(dict(zip(("doc_id", "span", "unsettled"), (np.concatenate(x) for x in zip(*parts)))))
 
 
 def _shared(dealt: DataFrame) -> DataFrame:
     """Spans from the rows of ``_dealt``, as FOUND."""
-    settled = dealt.filter("bucket < 0").select("doc_id", "span", F.lit(False).alias("unsettled"))
-    return dealt.filter("bucket >= 0").select("bucket", "data").groupBy("bucket").applyInPandas(_settle, FOUND).unionByName(settled)
+    return dealt.groupBy("bucket").applyInPandas(_settle, FOUND)
 
 
 def repeated_strings(docs: DataFrame, buckets: int) -> DataFrame:
