@@ -12,12 +12,15 @@ sequence of earlier acceptances run as folds (see :func:`fold_groups`).
 
 from __future__ import annotations
 
+from collections import namedtuple
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def first_failed(rules: Sequence[tuple[str, Column]]) -> Column:
@@ -111,24 +114,33 @@ def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
     Groups are independent by construction (their keys share no state). The
     events are hash-partitioned on the group keys and sorted by (keys,
     order) inside each partition, then one Arrow stream per partition goes
-    through ``mapInPandas``. ``step`` is a generator: it receives one group's
-    rows lazily (named tuples, in order) and yields output rows as tuples in
-    the column order of ``schema`` (a flat DDL). Rows flow straight from the
+    through ``mapInArrow``. ``step`` is a generator: it receives one group's
+    rows lazily (named tuples of exact Python values, in order) and yields
+    output rows as tuples in the column order of ``schema`` (a flat DDL). Rows flow straight from the
     Arrow batches into the step and results leave in chunks of
     ``flush_rows``, so memory holds the step's state, never a whole group,
     and many small groups cost no per-group Python call overhead.
     """
     keys, order = list(keys), list(order)
-    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
-    arranged = events.repartition(*keys).sortWithinPartitions(*keys, *order)
-
-    def key_of(row) -> tuple:
-        return tuple(None if (v is None or (isinstance(v, float) and v != v)) else v
-                     for v in (getattr(row, k) for k in keys))
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    # Spark drops a repartition by columns that the plan below is already partitioned by, and may then
+    # read that plan's shuffles locally, which splits groups. It keeps one by an expression.
+    arranged = events.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
+    columns = arranged.columns
 
     def run(batches):
-        rows = _Peekable(row for pdf in batches for row in pdf.itertuples(index=False))
+        row_type = namedtuple("Event", columns)
+        rows = _Peekable(row for batch in batches
+                         for row in map(row_type, *(column.to_pylist() for column in batch.columns)))
         out: list = []
+
+        def batch():
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, field.type) for values, field in zip(zip(*out), arrow_schema)], schema=arrow_schema)
+
+        def key_of(row) -> tuple:
+            return tuple(getattr(row, k) for k in keys)
+
         while not rows.done():
             key = key_of(rows.peek())
 
@@ -140,14 +152,14 @@ def fold_groups(events: DataFrame, keys: Sequence[str], order: Sequence[str],
             for result in step(members):
                 out.append(result)
                 if len(out) >= flush_rows:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield batch()
                     out = []
             for _ in members:
                 pass
         if out:
-            yield pd.DataFrame(out, columns=columns)
+            yield batch()
 
-    return arranged.mapInPandas(run, schema)
+    return arranged.mapInArrow(run, schema)
 
 
 def materialize(df: DataFrame) -> DataFrame:

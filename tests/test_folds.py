@@ -65,3 +65,23 @@ def test_fold_runner_streams_groups_across_batches(spark):
     for g, pairs in by_group.items():
         pairs.sort()
         assert [n for _, n in pairs] == list(range(1, 10001))
+
+
+def test_fold_keeps_large_ids_beside_missing_ones(spark):
+    from routebook.operators.rules import fold_groups
+
+    events = spark.createDataFrame([(1, 1, 2 ** 53 + 1), (1, 2, None)], "g long, i long, other long")
+    out = fold_groups(events, ["g"], ["i"], lambda rows: ((r.i, r.other) for r in rows), "i long, other long")
+    assert sorted(map(tuple, out.collect())) == [(1, 2 ** 53 + 1), (2, None)]
+
+
+def test_fold_keeps_its_own_partitioning(spark):
+    """Events that are already partitioned by the key are still moved by the fold, whose groups
+    would be split if a later change of the plan below went unnoticed."""
+    from routebook.operators.rules import fold_groups
+
+    counted = spark.range(100).selectExpr("id % 5 AS g", "id AS i").groupBy("g").agg({"i": "max"}).toDF("g", "i")
+    events = counted.unionByName(counted.withColumn("i", counted["i"] + 1))
+    out = fold_groups(events, ["g"], ["i"], lambda rows: [(r.g, n) for n, r in enumerate(rows)], "g long, n long")
+    assert "REPARTITION_BY_COL" in out._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, out.collect())) == [(g, n) for g in range(5) for n in range(2)]
