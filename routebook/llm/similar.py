@@ -211,7 +211,7 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         if done:
             yield pd.concat(done)
 
-    found = staged(work.repartition(*pieces).sortWithinPartitions(*pieces).mapInPandas(compare, "text_key long, n long, root long"), "links")
+    found = staged(work.repartition(F.xxhash64(*pieces)).sortWithinPartitions(*pieces).mapInPandas(compare, "text_key long, n long, root long"), "links")
     clusters = bipartite_components(found, "text_key", "root")[0].withColumnRenamed("group_id", "cluster")
     return found.groupBy("text_key").agg(F.sum("n").alias("n_links")).join(clusters, "text_key")
 
