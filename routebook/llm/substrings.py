@@ -29,6 +29,7 @@ LENGTH = 50
 GRAM = 20
 BUCKET_BYTES = 6 << 20
 HELD = 800_000
+RUNS = 1000
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = ~np.uint64(0xFFFF)
@@ -100,25 +101,31 @@ def _first_documents(begin: np.ndarray, around: np.ndarray, doc: np.ndarray) ->
 
 
 def _dealt(parts: list[tuple[np.ndarray, ...]], buckets: int) -> Iterator[pd.DataFrame]:
-    """One packed row for each bucket of a task's suffixes; the first also has the runs that an earlier document of the task settles."""
+    """One packed row for each bucket of a task's suffixes; some also carry runs that an earlier document of the task settles."""
     begin, around, doc, span = (np.concatenate(x) for x in zip(*parts))
     begin, around = begin & _HIGH, around & _HIGH
     order, first, _ = _first_documents(begin, around, doc)
     later = doc[order] > first
     settled = order[later]
     owner, starts, sizes = doc[settled], span[settled] >> 32, span[settled] & 0xFFFFFFFF
-    runs = None
+    runs = []
     if len(owner):
         line = np.lexsort((starts, owner))
         owner, starts, sizes = owner[line], starts[line], sizes[line]
         new = np.append(True, (owner[1:] != owner[:-1]) | (starts[1:] != starts[:-1] + sizes[:-1]))
-        runs = packed(owner[new], starts[new] << 32 | np.add.reduceat(sizes, np.flatnonzero(new)))
+        runs = list(zip(*(np.array_split(x, math.ceil(new.sum() / RUNS)) for x in (
+            owner[new], starts[new] << 32 | np.add.reduceat(sizes, np.flatnonzero(new))))))
     order = order[~later]
     begin, around, doc, span = begin[order], around[order], doc[order], span[order]
     home = ((begin >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     edges = np.flatnonzero(np.diff(home, prepend=-1))
     rows = [(int(home[a]), packed(begin[a:b], around[a:b], doc[a:b], span[a:b])) for a, b in zip(edges, np.append(edges[1:], len(home)))]
-    yield pd.DataFrame({"bucket": [r[0] for r in rows], "data": [r[1] for r in rows], "settled": [runs] + [None] * (len(rows) - 1)})
+    # Any bucket can carry the runs; the first one starts elsewhere for each task, so that no bucket gets those of all.
+    carried: list[list] = [[] for _ in rows]
+    for i, run in enumerate(runs):
+        carried[(int(runs[0][0][0]) + i) % len(rows)].append(run)
+    yield pd.DataFrame({"bucket": [r[0] for r in rows], "data": [r[1] for r in rows],
+                        "settled": [packed(*map(np.concatenate, zip(*c))) if c else None for c in carried]})
 
 
 DEALT = "bucket long, data binary, settled binary"
