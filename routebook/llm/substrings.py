@@ -27,8 +27,8 @@ from routebook.llm.common import compressed, numbers, packed, staged, table, tex
 
 LENGTH = 50
 GRAM = 20
-BUCKET_BYTES = 6 << 20
-HELD = 800_000
+BUCKET_BYTES = 3 << 20
+HELD = 400_000
 RUNS = 1000
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
