@@ -3,10 +3,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from routebook.llm import collocations
+from routebook.session import checkpoint_root
 
 WORDS = ["New", "york", "times", "the", "a", "of", "É", "x-ray"]
 
@@ -51,3 +53,16 @@ def test_collocations_match_brute_force(spark, least, top):
 
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).isEmpty()
+
+
+def test_what_is_stored_does_not_grow_with_repeated_texts(spark):
+    root = Path(checkpoint_root(spark))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*.parquet") if f.is_file())
+    rng = random.Random(5)
+    texts = [(" ".join(rng.choices(WORDS, k=300)), "en") for _ in range(20)]
+    grown = []
+    for times in (1, 40):
+        before = stored()
+        collocations.collocations(spark.createDataFrame(texts * times, "text string, lang string").coalesce(2), 30 * times).collect()
+        grown.append(stored() - before)
+    assert grown[1] < 1.5 * grown[0]
