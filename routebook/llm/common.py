@@ -48,8 +48,9 @@ def per_text(schema: str, begin: Callable[[], Callable[[list[str]], pd.DataFrame
         for batch in batches:
             texts = batch.fillna("")
             pieces = texts.groupby(texts.str.len().cumsum() // SLICE_CHARS, sort=False)
-            done = [work(list(piece)) for _, piece in pieces]
-            yield pd.concat(done, ignore_index=True) if done else work([])
+            # Results leave with each list, so that those of a whole batch are never held.
+            for _, piece in pieces:
+                yield work(list(piece))
 
     # Several fields of the result are read; a deterministic function could then run once for each.
     return F.pandas_udf(run, schema).asNondeterministic()
