@@ -1,8 +1,10 @@
 """Connected groups equal a union-find over the same edges."""
 
 import random
+import re
 
 from routebook.operators.components import bipartite_components
+from routebook.operators.rules import materialize
 
 
 def union_find_groups(edges):
@@ -36,3 +38,12 @@ def test_components_match_union_find_on_random_graph(spark):
     assert got == union_find_groups(edges)
     right_groups = {r["link"]: r["group_id"] for r in right.collect()}
     assert right_groups["chain0"] == 1000 and right_groups["chain39"] == 1000
+
+
+def test_a_chain_of_stored_steps_keeps_its_real_size(spark, capsys):
+    rows = spark.range(20).toDF("id")
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id"))
+    rows.explain("cost")
+    units = re.findall(r"sizeInBytes=[\d.E+]+ (\w+)", capsys.readouterr().out)
+    assert rows.count() == 20 and units and set(units) <= {"B", "KiB"}
