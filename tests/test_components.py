@@ -45,5 +45,6 @@ def test_a_chain_of_stored_steps_keeps_its_real_size(spark, capsys):
     for _ in range(6):
         rows = materialize(rows.join(rows, "id"))
     rows.explain("cost")
-    units = re.findall(r"sizeInBytes=[\d.E+]+ (\w+)", capsys.readouterr().out)
-    assert rows.count() == 20 and units and set(units) <= {"B", "KiB"}
+    sizes = re.findall(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)
+    assert rows.count() == 20 and sizes
+    assert all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in sizes), sizes
