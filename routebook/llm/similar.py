@@ -19,10 +19,11 @@ import numpy as np
 import pandas as pd
 import re
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routebook.llm.common import SLICE_CHARS, staged, table
+from routebook.llm.common import SLICE_CHARS, compressed, staged, table
 from routebook.operators.components import bipartite_components
 
 WORD = re.compile(r"\w+")
@@ -162,6 +163,17 @@ def _candidate_groups(docs: DataFrame) -> DataFrame:
     return bipartite_components(links, "text_key", "root")[0]
 
 
+def placed_texts(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` with the text of their text_key, packed.
+
+    All texts move for this, so they move compressed. The join is always a
+    shuffled one: the candidates grow with the documents, and a late switch to a
+    broadcast comes after the texts have been written anyway.
+    """
+    texts = docs.filter("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), compressed("text").alias("text"))
+    return texts.join(placed.hint("merge"), "text_key").groupBy(*placed.columns).agg(F.first("text").alias("text"))
+
+
 def similar_texts(docs: DataFrame) -> DataFrame:
     """Texts linked to a different one: text_key, n_links (different texts alike) and cluster (the same for all that links connect)."""
     groups = _candidate_groups(docs)
@@ -169,12 +181,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     # About the root of the group's size in blocks balances copies sent against the work of a task.
     placed = groups.join(sizes, "group_id").withColumn("blocks", F.ceil(F.sqrt(F.col("n") / 8)).cast("int")).withColumn(
         "block", F.pmod(F.xxhash64("text_key"), F.col("blocks")).cast("int"))
-    texts = (docs.filter("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
-             .join(placed, "text_key").groupBy("text_key", "group_id", "blocks", "block").agg(F.first("text").alias("text")))
+    texts = placed_texts(docs, placed.select("text_key", "group_id", "blocks", "block"))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        hashes, unpack = WordHashes(), zstandard.ZstdDecompressor()
         for batch in batches:
+            batch["text"] = [unpack.decompress(t).decode() for t in batch["text"]]
             for _, piece in batch.groupby(batch["text"].str.len().cumsum() // SLICE_CHARS):
                 values, counts = ngrams(list(piece["text"]), hashes)
                 own = np.split(values, np.cumsum(counts)[:-1])

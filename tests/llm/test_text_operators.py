@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from routebook.llm import arc, bpe, decontaminate, lines, nearest, quality, shards, similar, substrings, toxicity
@@ -61,6 +62,16 @@ def test_similar_texts_match_all_pairs(docs, rows):
     assert {30}.isdisjoint({31, 32, 33} & {r["doc_id"] for r in kept.collect()}) and kept.filter("doc_id IN (31, 32, 33)").isEmpty()
 
 
+def test_texts_of_candidates_move_packed(spark, docs, rows):
+    """However few the candidates, their texts come by a shuffled join and compressed."""
+    ids = docs.filter("doc_id IN (30, 34)").select(F.xxhash64("text").alias("text_key"), F.lit(7).alias("group_id"))
+    found = similar.placed_texts(docs, ids)
+    texts = dict(firsts(rows))
+    assert {zstandard.decompress(r["text"]).decode() for r in found.collect()} == {texts[30], texts[34]}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeated_line_runs_match_brute_force(spark):
     rng = random.Random(5)
     parts = ["a" * 5, "b" * 30, "c" * 90, "d" * 170, "", "e" * 60]
