@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
-from routebook.operators import inventory
+from routebook.operators import inventory, shared_state
 from routebook.plans import replay
 from routebook.sources import requests as rq
 from tests.builders import T0, at, request, snapshot, staff_row, table
@@ -46,6 +46,19 @@ def test_a_loading_sees_what_a_transfer_took(spark):
     assert replayed(t)[0] == {101: True, 102: False}
 
 
+def test_requests_for_one_product_are_spread_over_its_locations(spark):
+    moves = [(100 + i, 7, 1 + i % 3, None, Decimal(1), None) for i in range(30)]
+    log = [request(rid, "stock_movement", 1, at(rid), {}) for rid, *_ in moves]
+    t = tables(spark, [order(1)], [(1, 7, 1)], {(place, 7): 50 for place in PLACES}, log)
+    ends = "warehouse_location_id long, sales_location_id long, fixed string"
+    fixed = {"stock_movement": spark.createDataFrame(moves, "request_id long, product_id long, from_location_id long, to_location_id long, qty decimal(15,3), fixed string"),
+             "loading": spark.createDataFrame([], f"request_id long, {ends}"), "return": spark.createDataFrame([], f"request_id long, {ends}"),
+             "stock_reserve": spark.createDataFrame([], "request_id long, order_id long, stock_location_id long, fixed string")}
+    events = shared_state._stock_events(fixed, rq.parse_requests(t["field_requests"]), t, t)
+    # Each location's opening stock and a third of the requests.
+    assert [r["count"] for r in events.groupBy(*shared_state.BALANCE).count().collect()] == [11, 11, 11]
+
+
 def sequential(orders, lines, stock, log):
     """One pass over the log with plain dictionaries."""
     status = {o["id"]: o["status"] for o in orders}
