Move order lines once, without product texts (order_detail)

Symptom: order_detail shuffled more data than it read: every order line carried its product's SKU and name to its order.
Evidence: over 55 MB of tables it shuffled 64 MB, 49 MB of them order lines, which map tasks had sorted and collected into lists. With products too large for automatic broadcasts (limit set to 20 kB) it shuffled 90 MB, as lines moved twice.
Fix: lines are partitioned by order first and get SKU and name there, from the broadcast product list, which doesn't grow with the orders.
Effect: at 1 GB of input CPU 285 -> 304 s, shuffle 0.65 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 777 -> 624 s, shuffle 3.98 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 236 -> 302 MB; with hot keys, at 1 GB of input CPU 325 -> 304 s, shuffle 0.62 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 293 -> 293 MB.

@@ -194,7 +194,9 @@ def order_detail(t, ids: list[int] | None = None) -> DataFrame:
     reps = (t["staff"].filter(F.col("sales_id").isNotNull())
             .groupBy("sales_id").agg(F.min("rep_name").alias("rep_name")))
     products = t["products"].select(F.col("id").alias("product_id"), "sku", F.col("name").alias("p_name"))
-    items = (t["order_items"].join(products, "product_id")
+    # Lines go to their order before they get SKU and name, so that these texts aren't moved with every line.
+    # The product list is short however many orders there are; unless it is broadcast, lines would move twice more.
+    items = (t["order_items"].repartition("order_id").join(F.broadcast(products), "product_id")
              .groupBy("order_id")
              .agg(F.array_sort(F.collect_list(F.struct(
                  F.col("id"), F.col("product_id"), F.col("sku"), F.col("p_name").alias("name"), F.col("qty"),
